@@ -1 +1,104 @@
-"""Placeholder."""
+"""Flight jobs over ``<folder>/flight_history.parquet`` and ``<folder>/flight_schedule.parquet``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarry.operators import flights as FL
+from quarry.operators import models as M
+from quarry.plans.flight_ranking import FlightModelRun
+from quarry.session import scratch_path
+from quarry.sources.flights import union_flights
+from quarry.sources.sinks import write_lines
+from quarry.sources.tables import read_table
+
+
+def _history(spark, folder):
+    return read_table(spark, folder, "flight_history")
+
+
+def _schedule(spark, folder):
+    return read_table(spark, folder, "flight_schedule")
+
+
+def _both(spark, folder):
+    return union_flights(_history(spark, folder), _schedule(spark, folder))
+
+
+def _run(spark, folder) -> FlightModelRun:
+    return FlightModelRun(_history(spark, folder), _schedule(spark, folder))
+
+
+def delay_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return FL.delay_labels(_history(spark, folder))
+
+
+def category_codes(spark: SparkSession, folder: str) -> DataFrame:
+    return FL.category_codes(_both(spark, folder))
+
+
+def flight_features(spark: SparkSession, folder: str) -> DataFrame:
+    return FL.flight_features(_both(spark, folder))
+
+
+def training_vectors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Feature lines per flight, also written as text with one folder per origin and kind."""
+    lines = FL.training_vectors(FL.flight_features(_both(spark, folder)))
+    write_lines(lines, output or scratch_path(spark, "training-vectors"), partition_by=["origin", "kind"])
+    return lines
+
+
+def origin_run_list(spark: SparkSession, folder: str, n: int = 100_000) -> DataFrame:
+    return FL.origin_run_list(_both(spark, folder), n)
+
+
+def origin_airline_taxi_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return FL.origin_airline_taxi_totals(_history(spark, folder))
+
+
+def origin_delay_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return FL.origin_delay_summary(_history(spark, folder))
+
+
+def approx_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return FL.approx_delay_quantiles(_history(spark, folder))
+
+
+def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    history = _history(spark, folder)
+    origins = M.modelled_origins(history, _schedule(spark, folder))
+    flights = FL.distinct_flights(history, "origin")
+    return M.train_test_split(flights, origins).select("flight_id", "origin", "is_train")
+
+
+def origin_feature_scalers(spark: SparkSession, folder: str) -> DataFrame:
+    return M.scaler_table(_run(spark, folder).scalers)
+
+
+def standardized_features(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder).standardized
+
+
+def origin_svm_models(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder).models.select("origin", "n_train", "n_late", "weights")
+
+
+def flight_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder).predictions
+
+
+def origin_test_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder).auc
+
+
+def scheduled_flight_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder).scores
+
+
+def rank_scheduled_flights(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder).ranked()
+
+
+def load_flights(spark: SparkSession, folder: str) -> DataFrame:
+    return _both(spark, folder)

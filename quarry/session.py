@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and splits
@@ -61,6 +62,15 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def persisted(df: DataFrame) -> DataFrame:
+    """Keep ``df`` in executor memory (spilling to disk) for reuse within one job.
+
+    Used for intermediates with short lineage, which Spark recomputes if an
+    executor holding them is lost.
+    """
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into ``spark.checkpoint.dir`` (never a local one)."""
     checkpoint_root(df.sparkSession)
