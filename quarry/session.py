@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: adaptive execution re-plans joins and splits
 # skewed partitions at run time, and timestamps stay zone-free.
@@ -15,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -62,6 +64,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize_counted(df: DataFrame, name: str, **counts) -> tuple[DataFrame, dict]:
+    """``materialize`` that also returns aggregate metrics gathered by the same write.
+
+    ``counts`` maps names to aggregate columns (by default the row count as
+    ``rows``); an iterative job learns whether to continue without a second
+    pass over the data.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    metrics = counts or {"rows": F.count(F.lit(1))}
+    obs = Observation(name)
+    df.observe(obs, *[c.alias(k) for k, c in metrics.items()]).write.parquet(path)
+    return spark.read.parquet(path), dict(obs.get)
+
+
 def persisted(df: DataFrame) -> DataFrame:
     """Keep ``df`` in executor memory (spilling to disk) for reuse within one job.
 
