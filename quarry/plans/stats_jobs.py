@@ -1 +1,78 @@
-"""Placeholder."""
+"""Statistical-test jobs over ``<folder>/weblog.parquet`` and ``<folder>/flight_history.parquet``.
+
+The web-log tests read the experiment table of each day; the flight tests
+compare departure delays per origin between weekdays and weekends, between
+airlines, or between times of day.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from quarry.operators import significance as S
+from quarry.sources.tables import read_table
+
+
+def _cells(spark, folder):
+    return S.experiment_cells(read_table(spark, folder, "weblog"))
+
+
+def _delays(spark, folder):
+    return S.flight_delays(read_table(spark, folder, "flight_history"))
+
+
+def contingency_margins(spark: SparkSession, folder: str) -> DataFrame:
+    return S.contingency_margins(_cells(spark, folder))
+
+
+def expected_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    table = S.expected_counts(_cells(spark, folder), ["day"], S.experiment_domains())
+    return table.select("day", "arm_a", "arm_b", "action", "observed", "expected")
+
+
+def independence_test(spark: SparkSession, folder: str) -> DataFrame:
+    return S.independence_chi_square(_cells(spark, folder), ["day"], S.experiment_domains()).select(
+        "day", "n", "statistic", F.col("dof").cast("int"), "p_value")
+
+
+def power_divergence_fit(spark: SparkSession, folder: str) -> DataFrame:
+    counts = S.landings_per_hour(read_table(spark, folder, "weblog"))
+    return S.uniform_fit(counts).select("lambda_name", "lambda", "n", "statistic", F.col("dof").cast("int"),
+                                        "p_value")
+
+
+def chi_square_fit(spark: SparkSession, folder: str) -> DataFrame:
+    return S.weekday_spread(read_table(spark, folder, "flight_history"))
+
+
+def ks_two_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return S.ks_two_sample(_delays(spark, folder))
+
+
+def mann_whitney(spark: SparkSession, folder: str) -> DataFrame:
+    return S.mann_whitney(_delays(spark, folder))
+
+
+def rank_sum_test(spark: SparkSession, folder: str) -> DataFrame:
+    return S.rank_sum_test(_delays(spark, folder))
+
+
+def kruskal_wallis(spark: SparkSession, folder: str) -> DataFrame:
+    return S.kruskal_wallis(_delays(spark, folder))
+
+
+def friedman_test(spark: SparkSession, folder: str) -> DataFrame:
+    return S.friedman_origins(_delays(spark, folder))
+
+
+def pooled_t_test(spark: SparkSession, folder: str) -> DataFrame:
+    return S.pooled_t_test(_delays(spark, folder))
+
+
+def nested_f_test(spark: SparkSession, folder: str) -> DataFrame:
+    return S.nested_f_test(_delays(spark, folder))
+
+
+def wilks_lambda(spark: SparkSession, folder: str) -> DataFrame:
+    return S.wilks_lambda(_delays(spark, folder))
