@@ -37,13 +37,21 @@ def _position() -> F.Column:
                     F.coalesce(F.col("campaign"), F.lit("")).alias("campaign"))
 
 
-def converted_visits(events: DataFrame, start: str = "landed", goal: str = "order") -> DataFrame:
-    """One row per converted visit with its credited campaign and the first landing and order times."""
-    ev = visit_events(events)
-    per_visit = ev.groupBy("visit_id").agg(
+def visit_summary_columns(start: str = "landed", goal: str = "order") -> list:
+    """Aggregates that summarise a visit for the funnel: its first ``start``,
+    its first ``goal`` and its first event with a campaign.
+
+    All are minima, so they combine across partitions and across stream batches.
+    """
+    return [
         F.min(F.when(F.col("action") == start, _position())).alias("first_start"),
         F.min(F.when(F.col("action") == goal, _position())).alias("first_goal"),
-        F.min(F.when(F.col("campaign").isNotNull(), F.struct("tstamp", "campaign"))).alias("first_campaign"))
+        F.min(F.when(F.col("campaign").isNotNull(), F.struct("tstamp", "campaign"))).alias("first_campaign"),
+    ]
+
+
+def converted_from_summary(per_visit: DataFrame, start: str = "landed", goal: str = "order") -> DataFrame:
+    """Converted visits among per-visit summaries, with credited campaign and funnel times."""
     # Equal positions mean the same second and campaign; then the action decides,
     # and ``start`` sorts before ``goal`` exactly when start < goal as text.
     precedes = (F.col("first_start") < F.col("first_goal")) | (
@@ -55,6 +63,12 @@ def converted_visits(events: DataFrame, start: str = "landed", goal: str = "orde
                     F.col("first_goal.ts").alias("first_order")))
 
 
+def converted_visits(events: DataFrame, start: str = "landed", goal: str = "order") -> DataFrame:
+    """One row per converted visit with its credited campaign and the first landing and order times."""
+    per_visit = visit_events(events).groupBy("visit_id").agg(*visit_summary_columns(start, goal))
+    return converted_from_summary(per_visit, start, goal)
+
+
 def campaign_conversions(events: DataFrame) -> DataFrame:
     """Converted visits per (campaign, query): a visit counts once for each
     distinct query it carries, under the campaign it is credited to."""

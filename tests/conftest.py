@@ -49,3 +49,12 @@ def spark() -> SparkSession:
 @pytest.fixture()
 def tmp_out(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """Small tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        path = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
+    return path
