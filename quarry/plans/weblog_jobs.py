@@ -13,6 +13,7 @@ from quarry.operators import bots as B
 from quarry.operators import experiments as X
 from quarry.operators import funnel as U
 from quarry.operators import traffic as T
+from quarry.plans import web_log_report as R
 from quarry.sources.tables import read_table
 from quarry.sources.weblog import clean_events
 
@@ -133,3 +134,7 @@ def arm_signup_gtests(spark: SparkSession, folder: str) -> DataFrame:
 
 def days_for_confidence(spark: SparkSession, folder: str) -> DataFrame:
     return X.days_for_confidence(X.experiment_arm_counts(*_with_bots(spark, folder)))
+
+
+def web_log_report(spark: SparkSession, folder: str) -> DataFrame:
+    return R.web_log_report(_weblog(spark, folder))
