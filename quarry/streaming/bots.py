@@ -20,37 +20,38 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.text import trimmed
 
-STATE_SCHEMA = "t1 bigint, a1 string, t2 bigint, a2 string"
+STATE_SCHEMA = "t1 bigint, a1 string, t2 bigint, a2 string, is_bot boolean"
 OUTPUT_SCHEMA = "uid bigint, is_bot boolean"
 
 
-def _two_earliest(pairs: list[tuple]) -> list[tuple]:
-    return sorted(set(pairs))[:2]
-
-
 def bot_rule(first: str = "landed", second: str = "adclick", max_gap_seconds: float = 11):
-    """The state function: keep the two earliest events and report the user's status."""
+    """The state function: keep the two earliest events and report changes of the user's status.
+
+    A row is emitted only when the status differs from the last one reported
+    (a new user counts as not a bot), so the change log holds bots and
+    reversals rather than every user.
+    """
     max_gap_us = int(max_gap_seconds * 1_000_000)
 
     def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best = []
+        best, was_bot = [], False
         if state.exists:
-            t1, a1, t2, a2 = state.get
+            t1, a1, t2, a2, was_bot = state.get
             best = [(t1, a1)] + ([(t2, a2)] if t2 is not None else [])
         for chunk in chunks:
-            fresh = chunk[["t", "action"]].drop_duplicates().sort_values(["t", "action"]).head(2)
-            best = _two_earliest(best + [(int(t), a) for t, a in fresh.itertuples(index=False)])
-        padded = best + [(None, None)] * (2 - len(best))
-        state.update((padded[0][0], padded[0][1], padded[1][0], padded[1][1]))
+            best = sorted(set(best).union(zip(chunk["t"].tolist(), chunk["action"].tolist())))[:2]
         is_bot = (len(best) == 2 and best[0][1] == first and best[1][1] == second
                   and best[1][0] - best[0][0] <= max_gap_us)
-        yield pd.DataFrame({"uid": [key[0]], "is_bot": [is_bot]})
+        padded = best + [(None, None)] * (2 - len(best))
+        state.update((padded[0][0], padded[0][1], padded[1][0], padded[1][1], is_bot))
+        if is_bot != was_bot:
+            yield pd.DataFrame({"uid": [key[0]], "is_bot": [is_bot]})
 
     return update
 
 
 def bot_status_updates(events: DataFrame, **rule) -> DataFrame:
-    """Stream of (uid, is_bot) for every user touched by a micro-batch."""
+    """Stream of (uid, is_bot) for every user whose status a micro-batch changed."""
     epoch = F.lit(datetime.datetime(1970, 1, 1)).cast("timestamp_ntz")
     ev = events.select("uid", F.timestamp_diff("MICROSECOND", epoch, F.col("tstamp")).alias("t"),
                        trimmed("action").alias("action"))
