@@ -183,15 +183,15 @@ def weekday_spread(history: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- delay samples
 
 
-def flight_delays(history: DataFrame) -> DataFrame:
-    """One row per distinct historic flight that departed, with its integer delay.
+def flight_delays(history: DataFrame, *columns: str) -> DataFrame:
+    """One row per distinct historic flight that departed: origin, ``columns`` and its integer delay.
 
     Cancelled flights and delays that are not an optional '-' and digits are
-    left out.
+    left out. Only the named columns are read: copies of a flight are
+    identical, so the distinct needs no other column.
     """
-    cols = ["origin", "dow", "airline", "year", "month", "dom", "sched_dep_time", "taxi_time_in",
-            "dep_delay", "cancelled"]
-    flights = history.select("flight_id", *cols).distinct()
+    cols = ["origin", *[c for c in columns if c != "origin"]]
+    flights = history.select("flight_id", *cols, "dep_delay", "cancelled").distinct()
     return (flights.withColumn("delay", delay_value()).where(F.col("delay").isNotNull())
             .drop("dep_delay", "cancelled"))
 
@@ -209,19 +209,22 @@ def _value_counts(delays: DataFrame, key: str, group: Column) -> DataFrame:
 
 
 def _ranked(counts: DataFrame, key: str) -> DataFrame:
-    """Add each distinct value's mid-rank and tie size within its key's pooled values."""
-    per_value = counts.groupBy(key, "value").agg(F.sum("c").alias("t"))
-    before = Window.partitionBy(key).orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = per_value.select(key, "value", "t", (F.coalesce(F.sum("t").over(before), F.lit(0)) +
-                                                 (F.col("t") + 1) / 2.0).alias("midrank"))
-    return counts.join(ranks, [key, "value"])
+    """Add each row's mid-rank and tie size t within its key's pooled values.
+
+    The running count up to and including a value (a range frame takes in
+    all rows of equal value) less t gives the values below it. Each window
+    sees the key's distinct (group, value) rows, not its raw rows.
+    """
+    upto = Window.partitionBy(key).orderBy("value").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    t = F.sum("c").over(Window.partitionBy(key, "value"))
+    return counts.withColumn("t", t).withColumn(
+        "midrank", F.sum("c").over(upto) - F.col("t") + (F.col("t") + 1) / 2.0)
 
 
-def _tie_terms(counts: DataFrame, key: str) -> DataFrame:
-    """(key, n, tie_sum): pooled size and Σ (t³ − t) over tie groups."""
-    per_value = counts.groupBy(key, "value").agg(F.sum("c").alias("t"))
+def _tie_sum() -> Column:
+    """Σ (t³ − t) over tie groups, summed over (group, value) rows: c·(t² − 1) adds up to it per value."""
     t = F.col("t").cast("double")
-    return per_value.groupBy(key).agg(F.sum("t").alias("n"), F.sum(t * t * t - t).alias("tie_sum"))
+    return F.sum(F.col("c") * (t * t - 1))
 
 
 def _tie_factor(n: Column, tie_sum: Column) -> Column:
@@ -231,14 +234,14 @@ def _tie_factor(n: Column, tie_sum: Column) -> Column:
 
 
 def _two_sample_ranks(delays: DataFrame) -> DataFrame:
-    """Per origin: n1, n2, R1 (rank sum of the weekday sample) and the tie factor T."""
-    counts = _value_counts(delays, "origin", weekday_sample())
-    sums = (_ranked(counts, "origin").groupBy("origin").agg(
+    """Per origin: n1, n2, R1 (rank sum of the weekday sample) and the tie factor T, in one aggregation."""
+    ranked = _ranked(_value_counts(delays, "origin", weekday_sample()), "origin")
+    sums = ranked.groupBy("origin").agg(
         F.sum(F.when(F.col("g") == 1, F.col("c")).otherwise(0)).cast("bigint").alias("n1"),
         F.sum(F.when(F.col("g") == 2, F.col("c")).otherwise(0)).cast("bigint").alias("n2"),
-        F.sum(F.when(F.col("g") == 1, F.col("c") * F.col("midrank")).otherwise(0.0)).alias("r1")))
-    ties = _tie_terms(counts, "origin")
-    return sums.join(ties, "origin").withColumn("tie", _tie_factor(F.col("n"), F.col("tie_sum")))
+        F.sum(F.when(F.col("g") == 1, F.col("c") * F.col("midrank")).otherwise(0.0)).alias("r1"),
+        F.sum("c").alias("n"), _tie_sum().alias("tie_sum"))
+    return sums.withColumn("tie", _tie_factor(F.col("n"), F.col("tie_sum")))
 
 
 def mann_whitney(delays: DataFrame) -> DataFrame:
@@ -289,12 +292,12 @@ def ks_two_sample(delays: DataFrame) -> DataFrame:
 
 def kruskal_wallis(delays: DataFrame) -> DataFrame:
     """Per origin, Kruskal–Wallis test of whether delays differ between airlines."""
-    counts = _value_counts(delays, "origin", F.col("airline"))
-    per_group = _ranked(counts, "origin").groupBy("origin", "g").agg(
-        F.sum("c").alias("ni"), F.sum(F.col("c") * F.col("midrank")).alias("ri"))
-    per_origin = per_group.groupBy("origin").agg(
-        F.count(F.lit(1)).alias("groups"), F.sum(F.col("ri") * F.col("ri") / F.col("ni")).alias("s"))
-    r = per_origin.join(_tie_terms(counts, "origin"), "origin")
+    ranked = _ranked(_value_counts(delays, "origin", F.col("airline")), "origin")
+    per_group = ranked.groupBy("origin", "g").agg(
+        F.sum("c").alias("ni"), F.sum(F.col("c") * F.col("midrank")).alias("ri"), _tie_sum().alias("ties"))
+    r = per_group.groupBy("origin").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum(F.col("ri") * F.col("ri") / F.col("ni")).alias("s"),
+        F.sum("ni").alias("n"), F.sum("ties").alias("tie_sum"))
     nn = F.col("n").cast("double")
     tie = _tie_factor(F.col("n"), F.col("tie_sum"))
     ok = (F.col("groups") >= 2) & (tie != 0)

@@ -18,8 +18,8 @@ def _cells(spark, folder):
     return S.experiment_cells(read_table(spark, folder, "weblog"))
 
 
-def _delays(spark, folder):
-    return S.flight_delays(read_table(spark, folder, "flight_history"))
+def _delays(spark, folder, *columns):
+    return S.flight_delays(read_table(spark, folder, "flight_history"), *columns)
 
 
 def contingency_margins(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,32 +47,32 @@ def chi_square_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ks_two_sample(spark: SparkSession, folder: str) -> DataFrame:
-    return S.ks_two_sample(_delays(spark, folder))
+    return S.ks_two_sample(_delays(spark, folder, "dow"))
 
 
 def mann_whitney(spark: SparkSession, folder: str) -> DataFrame:
-    return S.mann_whitney(_delays(spark, folder))
+    return S.mann_whitney(_delays(spark, folder, "dow"))
 
 
 def rank_sum_test(spark: SparkSession, folder: str) -> DataFrame:
-    return S.rank_sum_test(_delays(spark, folder))
+    return S.rank_sum_test(_delays(spark, folder, "dow"))
 
 
 def kruskal_wallis(spark: SparkSession, folder: str) -> DataFrame:
-    return S.kruskal_wallis(_delays(spark, folder))
+    return S.kruskal_wallis(_delays(spark, folder, "airline"))
 
 
 def friedman_test(spark: SparkSession, folder: str) -> DataFrame:
-    return S.friedman_origins(_delays(spark, folder))
+    return S.friedman_origins(_delays(spark, folder, "year", "month", "dom", "sched_dep_time"))
 
 
 def pooled_t_test(spark: SparkSession, folder: str) -> DataFrame:
-    return S.pooled_t_test(_delays(spark, folder))
+    return S.pooled_t_test(_delays(spark, folder, "dow"))
 
 
 def nested_f_test(spark: SparkSession, folder: str) -> DataFrame:
-    return S.nested_f_test(_delays(spark, folder))
+    return S.nested_f_test(_delays(spark, folder, "airline"))
 
 
 def wilks_lambda(spark: SparkSession, folder: str) -> DataFrame:
-    return S.wilks_lambda(_delays(spark, folder))
+    return S.wilks_lambda(_delays(spark, folder, "airline", "taxi_time_in"))
