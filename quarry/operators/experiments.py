@@ -115,18 +115,32 @@ def g_test_2x2(a1, a2, b1, b2) -> tuple:
     return g_stat, chi2_upper_tail(g_stat, F.lit(1))
 
 
-def arm_signup_gtests(arm_counts: DataFrame, pairs=((1, 2), (3, 4))) -> DataFrame:
-    """Corrected G-test of [signups, landings − signups] between the arms of each pair."""
+def arm_share_gtests(arm_counts: DataFrame, metric: str, pairs=((1, 2), (3, 4))) -> DataFrame:
+    """Corrected G-test of [metric, landings − metric] between the arms of each pair.
+
+    The arm counts are pivoted into one row by conditional aggregation and
+    stacked back into one row per pair, so no join is needed.
+    """
     arms = sorted({a for pair in pairs for a in pair})
     row = arm_counts.agg(*[F.coalesce(F.max(F.when(F.col("arm") == a, F.col(m))), F.lit(0)).cast("bigint")
-                           .alias(f"{m}_{a}") for a in arms for m in ("signups", "landings")])
-    parts = ", ".join(f"{a}, {b}, signups_{a}, landings_{a}, signups_{b}, landings_{b}" for a, b in pairs)
+                           .alias(f"{m}_{a}") for a in arms for m in (metric, "landings")])
+    parts = ", ".join(f"{a}, {b}, {metric}_{a}, landings_{a}, {metric}_{b}, landings_{b}" for a, b in pairs)
     pair_rows = row.select(F.expr(
-        f"stack({len(pairs)}, {parts}) as (arm_a, arm_b, signups_a, landings_a, signups_b, landings_b)"))
-    g, p = g_test_2x2(F.col("signups_a"), F.col("landings_a") - F.col("signups_a"),
-                      F.col("signups_b"), F.col("landings_b") - F.col("signups_b"))
-    return pair_rows.select(F.col("arm_a").cast("int"), F.col("arm_b").cast("int"), "signups_a", "landings_a",
-                            "signups_b", "landings_b", g.alias("g_stat"), p.alias("p_value"))
+        f"stack({len(pairs)}, {parts}) as (arm_a, arm_b, {metric}_a, landings_a, {metric}_b, landings_b)"))
+    g, p = g_test_2x2(F.col(f"{metric}_a"), F.col("landings_a") - F.col(f"{metric}_a"),
+                      F.col(f"{metric}_b"), F.col("landings_b") - F.col(f"{metric}_b"))
+    return pair_rows.select(F.col("arm_a").cast("int"), F.col("arm_b").cast("int"), f"{metric}_a", "landings_a",
+                            f"{metric}_b", "landings_b", g.alias("g_stat"), p.alias("p_value"))
+
+
+def arm_signup_gtests(arm_counts: DataFrame, pairs=((1, 2), (3, 4))) -> DataFrame:
+    """Corrected G-test of [signups, landings − signups] between the arms of each pair."""
+    return arm_share_gtests(arm_counts, "signups", pairs)
+
+
+def arm_order_gtests(arm_counts: DataFrame, pairs=((1, 2), (3, 4))) -> DataFrame:
+    """Corrected G-test of [orders, landings − orders] between the arms of each pair."""
+    return arm_share_gtests(arm_counts, "orders", pairs)
 
 
 def days_for_confidence(arm_counts: DataFrame, z: float = 2.57, p: float = 0.5, e: float = 0.01,

@@ -69,6 +69,21 @@ def converted_visits(events: DataFrame, start: str = "landed", goal: str = "orde
     return converted_from_summary(per_visit, start, goal)
 
 
+def campaign_time_to_order(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per credited campaign: converted visits and the seconds from first landing to first order.
+
+    The median is Spark's approximate percentile, a bounded sketch per
+    campaign, so a campaign holding most visits never gathers them in one place.
+    """
+    converted = converted_visits(events).where(F.col("campaign").isNotNull())
+    seconds = F.timestamp_diff("SECOND", F.col("first_landed"), F.col("first_order"))
+    return (converted.withColumn("seconds", seconds).groupBy("campaign")
+            .agg(F.count(F.lit(1)).alias("converted_visits"),
+                 F.avg("seconds").alias("mean_seconds"),
+                 F.percentile_approx("seconds", 0.5, accuracy).cast("bigint").alias("median_seconds"),
+                 F.max("seconds").cast("bigint").alias("max_seconds")))
+
+
 def campaign_conversions(events: DataFrame) -> DataFrame:
     """Converted visits per (campaign, query): a visit counts once for each
     distinct query it carries, under the campaign it is credited to."""

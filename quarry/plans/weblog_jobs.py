@@ -132,6 +132,14 @@ def arm_signup_gtests(spark: SparkSession, folder: str) -> DataFrame:
     return X.arm_signup_gtests(X.experiment_arm_counts(*_with_bots(spark, folder)))
 
 
+def order_gtests(spark: SparkSession, folder: str) -> DataFrame:
+    return X.arm_order_gtests(X.experiment_arm_counts(*_with_bots(spark, folder)))
+
+
+def campaign_time_to_order(spark: SparkSession, folder: str) -> DataFrame:
+    return U.campaign_time_to_order(_weblog(spark, folder))
+
+
 def days_for_confidence(spark: SparkSession, folder: str) -> DataFrame:
     return X.days_for_confidence(X.experiment_arm_counts(*_with_bots(spark, folder)))
 
