@@ -8,12 +8,16 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-# Settings every job relies on: adaptive execution re-plans joins and splits
-# skewed partitions at run time, and timestamps stay zone-free.
+# Settings every job relies on: adaptive execution re-plans joins, merges
+# small shuffle partitions and splits skewed ones at run time;
+# streaming state lives in RocksDB, off the JVM heap, because deduplication
+# and per-user state grow with the data; timestamps stay zone-free.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
