@@ -199,3 +199,21 @@ def scheduled_scores(schedule: DataFrame, history: DataFrame, predictions: DataF
                     F.when(F.col("has_history"), F.col("prediction")).cast("int").alias("prediction"),
                     F.when(F.col("has_history") & F.col("auc").isNotNull() & F.col("prediction").isNotNull(),
                            F.col("prediction") * F.col("auc")).otherwise(F.lit(0.0)).cast("double").alias("score")))
+
+
+def cold_start_flights(scores: DataFrame, models: DataFrame, auc: DataFrame) -> DataFrame:
+    """Scheduled flights scored 0.0 for want of a usable model, with the reason.
+
+    'no_history': the origin has no historic flight; 'no_training_rows': it
+    has history but no training row fell to it; 'no_auc': its test rows lack
+    a late or an on-time flight, so the AUC is undefined.
+    """
+    has_model = models.select("origin", F.lit(True).alias("has_model"))
+    usable = auc.select("origin", F.col("auc").isNotNull().alias("has_auc"))
+    reason = (F.when(~F.col("has_history"), F.lit("no_history"))
+              .when(~F.coalesce(F.col("has_model"), F.lit(False)), F.lit("no_training_rows"))
+              .when(~F.coalesce(F.col("has_auc"), F.lit(False)), F.lit("no_auc")))
+    return (scores.join(sized_broadcast(materialize(has_model, "origin-models")), "origin", "left")
+            .join(sized_broadcast(materialize(usable, "origin-auc")), "origin", "left")
+            .select("flight_id", "origin", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))

@@ -96,6 +96,11 @@ def scheduled_flight_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).scores
 
 
+def cold_start_flights(spark: SparkSession, folder: str) -> DataFrame:
+    run = _run(spark, folder)
+    return M.cold_start_flights(run.scores, run.models, run.auc)
+
+
 def rank_scheduled_flights(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).ranked()
 

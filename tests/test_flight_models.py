@@ -147,3 +147,16 @@ def test_unknown_category_value_stops_the_job(spark, medium_dir):
     codes = FL.category_codes(flights).where(~((F.col("dictionary") == "airline") & (F.col("code") == 1)))
     with pytest.raises(Exception, match="no airline code"):
         FL.flight_features(flights.withColumn("scheduled", F.lit(True)), codes).collect()
+
+
+def test_cold_start_flights_explain_every_forced_zero(run):
+    cold = {r["flight_id"]: r for r in M.cold_start_flights(run.scores, run.models, run.auc).collect()}
+    scores = {r["flight_id"]: r for r in run.scores.collect()}
+    auc = {r["origin"]: r["auc"] for r in run.auc.collect()}
+    models = {r["origin"] for r in run.models.collect()}
+    for fid, r in scores.items():
+        usable = r["has_history"] and r["origin"] in models and auc.get(r["origin"]) is not None
+        assert (fid in cold) == (not usable)
+        if fid in cold:
+            assert r["score"] == 0.0
+            assert (cold[fid]["reason"] == "no_history") == (not r["has_history"])
