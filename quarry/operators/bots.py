@@ -2,10 +2,12 @@
 
 A user is a bot when the first two distinct events of the whole log are a
 landing followed by an ad click within a few seconds. Later events never
-matter, so only the two earliest events per user are needed: a ranking
-window limited to rank 2 lets Spark keep just two rows per user in each
-partition before the shuffle, so a crawler holding a large share of the log
-never lands whole in one task.
+matter, so only the two earliest events per user are needed. Copies are
+merged first by a distinct on (uid, tstamp, action), which Spark combines
+before its shuffle and spreads by time, so a re-sent event never piles up in
+one task; then a ranking window limited to rank 2 keeps at most two rows per
+user in each partition before the shuffle by user, so a crawler holding a
+large share of the log never lands whole in one task either.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ def detect_bots(events: DataFrame, first: str = "landed", second: str = "adclick
     time, then by action bytes. ``wrap_days=True`` measures the gap modulo one
     day, as a time-of-day difference would.
     """
-    ev = events.select("uid", "tstamp", trimmed("action").alias("action"))
+    ev = events.select("uid", "tstamp", trimmed("action").alias("action")).distinct()
     order = Window.partitionBy("uid").orderBy("tstamp", "action")
     firsts = (ev.withColumn("position", F.dense_rank().over(order))
               .where(F.col("position") <= 2))
