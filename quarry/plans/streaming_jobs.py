@@ -2,13 +2,15 @@
 
 Each job streams every file present (new files are picked up as they
 appear), keeps its state in the stream's checkpoint, publishes changes per
-micro-batch and returns the published result once the stream has caught up.
+micro-batch and returns the published result once the stream has caught up;
+the bot job also writes the current bot set as a table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import materialize
 from quarry.sources.weblog import WEBLOG_SCHEMA
 from quarry.streaming import actions, bots, conversions
 from quarry.streaming.runner import event_stream, latest, publish_changes, run_to_end, stream_folders
@@ -28,7 +30,7 @@ def streaming_bot_detection(spark: SparkSession, folder: str, out: str | None =
                             files_per_trigger: int | None = None) -> DataFrame:
     events = event_stream(spark, weblog_files(folder), WEBLOG_SCHEMA, files_per_trigger)
     statuses = _run(spark, bots.bot_status_updates(events), "bot-status", ["uid"], out)
-    return bots.current_bots(statuses)
+    return materialize(bots.current_bots(statuses), "current-bots")
 
 
 def streaming_action_counts(spark: SparkSession, folder: str, out: str | None = None,

@@ -2,13 +2,16 @@
 
 Every stateful stream here runs in update mode: a micro-batch emits the rows
 whose value changed. The sink writes those rows to a change log folder named
-by the batch id, replacing it if the batch runs again after a restart, so a
-replayed batch neither loses nor doubles rows. The published table is the
-latest row per key across the log.
+by the batch id and a fresh attempt id. A batch that runs again after a
+restart starts from the same input and state, so every attempt holds the
+same rows; the published table is the latest row per key across the log,
+which no repeated attempt changes, and nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +20,7 @@ from pyspark.sql.types import StructType
 from quarry.session import checkpoint_root
 
 BATCH = "batch"
+ATTEMPT = "attempt"
 
 
 def event_stream(spark: SparkSession, source: str, schema: StructType, files_per_trigger: int | None = None,
@@ -29,10 +33,10 @@ def event_stream(spark: SparkSession, source: str, schema: StructType, files_per
 
 
 def publish_changes(updates: DataFrame, out: str, checkpoint: str, name: str) -> StreamingQuery:
-    """Start writing each micro-batch's updated rows to ``<out>/changes/batch=<id>``."""
+    """Start writing each micro-batch's updated rows to ``<out>/changes/batch=<id>/attempt=<uuid>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/changes/{BATCH}={batch_id}")
+        batch.write.parquet(f"{out}/changes/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
 
     return (updates.writeStream.queryName(name).outputMode("update")
             .option("checkpointLocation", checkpoint)
@@ -44,7 +48,7 @@ def publish_changes(updates: DataFrame, out: str, checkpoint: str, name: str) ->
 def latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     """The latest published row of each key."""
     changes = spark.read.parquet(f"{out}/changes")
-    values = [c for c in changes.columns if c not in keys and c != BATCH]
+    values = [c for c in changes.columns if c not in keys and c not in (BATCH, ATTEMPT)]
     newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
@@ -59,7 +63,5 @@ def run_to_end(query: StreamingQuery) -> None:
 
 def stream_folders(spark: SparkSession, name: str, out: str | None = None) -> tuple[str, str]:
     """(output folder, checkpoint folder) of a stream; fresh ones below the shared folder by default."""
-    import uuid
-
     out = out or f"{checkpoint_root(spark)}/quarry-streams/{name}-{uuid.uuid4().hex}"
     return out, f"{out}/_checkpoint"
