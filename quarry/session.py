@@ -92,6 +92,22 @@ def persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def bucketed(df: DataFrame, name: str, *keys: str, buckets: int | None = None) -> DataFrame:
+    """Write ``df`` as a table in the shared folder, bucketed and sorted on ``keys``, and read it back.
+
+    A table joined again and again on the same keys (the edges of an
+    iterative graph job) is then shuffled once, when written; every later join
+    on those keys moves only its other side. Like ``materialize`` it survives
+    lost executors. ``buckets`` defaults to the shuffle partition count.
+    """
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"quarry_{name.replace('-', '_')}_{uuid.uuid4().hex}"
+    (df.write.bucketBy(n, *keys).sortBy(*keys)
+     .option("path", scratch_path(spark, name)).saveAsTable(table))
+    return spark.table(table)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into ``spark.checkpoint.dir`` (never a local one)."""
     checkpoint_root(df.sparkSession)
