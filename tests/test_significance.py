@@ -229,3 +229,61 @@ def test_moment_tests_match_pandas_on_table(spark, medium_dir):
             gap = np.max(np.abs(np.searchsorted(np.sort(s1), grid, side="right") / len(s1)
                                 - np.searchsorted(np.sort(s2), grid, side="right") / len(s2)))
             assert ks_rows[origin]["d"] == pytest.approx(gap, rel=1e-12)
+
+
+def _pandas_cells(folder):
+    w = pd.read_parquet(f"{folder}/weblog.parquet")
+    ws = " \t\n\r\f\x0b"
+    w = w.assign(act=w["action"].str.strip(ws))
+
+    def arms(x):
+        if x is None or len(x) != 2:
+            return None
+        a, b = sorted(x)
+        return (a, b) if a in (1, 2) and b in (3, 4) else None
+
+    w = w.assign(arms=w["experiments"].map(arms))
+    cells = w[w["arms"].notna() & w["act"].isin(["landed", "signup", "order"])]
+    return cells.assign(day=cells["tstamp"].dt.date, arm_a=cells["arms"].str[0], arm_b=cells["arms"].str[1]), w
+
+
+def test_independence_and_uniform_fit_match_pandas_on_table(spark, medium_dir):
+    cells, w = _pandas_cells(medium_dir)
+    got = {r["day"]: r for r in stats_jobs.independence_test(spark, medium_dir).collect()}
+    assert set(got) == set(cells["day"])
+    for day, g in cells.groupby("day"):
+        n = len(g)
+        ma, mb, mc = g["arm_a"].value_counts(), g["arm_b"].value_counts(), g["act"].value_counts()
+        obs = g.groupby(["arm_a", "arm_b", "act"]).size()
+        stat, ok = 0.0, True
+        for a in (1, 2):
+            for b in (3, 4):
+                for c in ("landed", "signup", "order"):
+                    e = ma.get(a, 0) * mb.get(b, 0) * mc.get(c, 0) / n ** 2
+                    if e == 0:
+                        ok = False
+                        continue
+                    stat += (obs.get((a, b, c), 0) - e) ** 2 / e
+        assert got[day]["n"] == n and got[day]["dof"] == 7
+        if ok:
+            assert got[day]["statistic"] == pytest.approx(stat, rel=1e-9)
+            assert 0.0 <= got[day]["p_value"] <= 1.0
+        else:
+            assert got[day]["statistic"] is None
+    landed = w[w["act"] == "landed"]
+    counts = np.bincount(landed["tstamp"].dt.hour, minlength=24).astype(float)
+    fit = {r["lambda_name"]: r for r in stats_jobs.power_divergence_fit(spark, medium_dir).collect()}
+    e = counts.sum() / 24
+    assert fit["pearson"]["n"] == int(counts.sum()) and fit["pearson"]["dof"] == 23
+    assert fit["pearson"]["statistic"] == pytest.approx(np.sum((counts - e) ** 2 / e), rel=1e-9)
+
+
+def test_weekday_spread_matches_pandas_on_table(spark, medium_dir):
+    h = pd.read_parquet(f"{medium_dir}/flight_history.parquet").drop_duplicates("flight_id")
+    got = {r["origin"]: r for r in stats_jobs.chi_square_fit(spark, medium_dir).collect()}
+    assert set(got) == set(h["origin"])
+    for origin, g in h.groupby("origin"):
+        o = np.array([(g["dow"] == d).sum() for d in range(1, 8)], float)
+        e = o.sum() / 7
+        assert got[origin]["n"] == int(o.sum())
+        assert got[origin]["statistic"] == pytest.approx(np.sum((o - e) ** 2 / e), rel=1e-9)
