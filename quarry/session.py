@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -92,20 +94,27 @@ def persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def bucketed(df: DataFrame, name: str, *keys: str, buckets: int | None = None) -> DataFrame:
-    """Write ``df`` as a table in the shared folder, bucketed and sorted on ``keys``, and read it back.
+@contextmanager
+def bucketed(df: DataFrame, name: str, *keys: str, buckets: int | None = None) -> Iterator[DataFrame]:
+    """Within the block, ``df`` written as a table in the shared folder, bucketed and sorted on ``keys``.
 
     A table joined again and again on the same keys (the edges of an
     iterative graph job) is then shuffled once, when written; every later join
     on those keys moves only its other side. Like ``materialize`` it survives
-    lost executors. ``buckets`` defaults to the shuffle partition count.
+    lost executors. ``buckets`` defaults to the shuffle partition count. The
+    catalog entry this creates is dropped when the block ends (only the
+    entry: the files stay in the shared folder), so nothing that is still
+    needed may read the table afterwards.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"quarry_{name.replace('-', '_')}_{uuid.uuid4().hex}"
     (df.write.bucketBy(n, *keys).sortBy(*keys)
      .option("path", scratch_path(spark, name)).saveAsTable(table))
-    return spark.table(table)
+    try:
+        yield spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
