@@ -94,27 +94,44 @@ def persisted(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-@contextmanager
-def bucketed(df: DataFrame, name: str, *keys: str, buckets: int | None = None) -> Iterator[DataFrame]:
-    """Within the block, ``df`` written as a table in the shared folder, bucketed and sorted on ``keys``.
-
-    A table joined again and again on the same keys (the edges of an
-    iterative graph job) is then shuffled once, when written; every later join
-    on those keys moves only its other side. Like ``materialize`` it survives
-    lost executors. ``buckets`` defaults to the shuffle partition count. The
-    catalog entry this creates is dropped when the block ends (only the
-    entry: the files stay in the shared folder), so nothing that is still
-    needed may read the table afterwards.
+def bucketed_table(df: DataFrame, name: str, *keys: str, buckets: int | None = None,
+                   **counts) -> tuple[DataFrame, str, dict]:
+    """Write ``df`` as a table in the shared folder, bucketed on ``keys``; return it, its name and metrics.
+
+    A table joined on the same keys again and again is then shuffled once,
+    when written; every later join on those keys moves only its other side.
+    Like ``materialize`` it survives lost executors, and ``counts`` are
+    gathered by the same write. ``buckets`` defaults to the shuffle
+    partition count. Drop the catalog entry with ``drop_table`` once no new
+    plan needs to look the table up; plans already built keep working.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = f"quarry_{name.replace('-', '_')}_{uuid.uuid4().hex}"
-    (df.write.bucketBy(n, *keys).sortBy(*keys)
-     .option("path", scratch_path(spark, name)).saveAsTable(table))
+    metrics = {}
+    if counts:
+        obs = Observation(table)
+        df = df.observe(obs, *[c.alias(k) for k, c in counts.items()])
+    # One task per bucket, so each bucket is one file rather than one per task.
+    df.repartition(n, *keys).write.bucketBy(n, *keys).option("path", scratch_path(spark, name)).saveAsTable(table)
+    if counts:
+        metrics = dict(obs.get)
+    return spark.table(table), table, metrics
+
+
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Remove a table's catalog entry; its files stay in the shared folder."""
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
+@contextmanager
+def bucketed(df: DataFrame, name: str, *keys: str, buckets: int | None = None) -> Iterator[DataFrame]:
+    """Within the block, ``df`` as a table bucketed on ``keys`` (see ``bucketed_table``)."""
+    table_df, table, _ = bucketed_table(df, name, *keys, buckets=buckets)
     try:
-        yield spark.table(table)
+        yield table_df
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        drop_table(df.sparkSession, table)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
