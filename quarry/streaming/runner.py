@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -45,14 +46,51 @@ def publish_changes(updates: DataFrame, out: str, checkpoint: str, name: str) ->
             .start())
 
 
+UPTO = "upto"
+
+
+def _snapshot(spark: SparkSession, out: str) -> tuple[DataFrame | None, int]:
+    """The newest compacted snapshot and the last batch it covers (None, -1 without one)."""
+    try:
+        snapshots = spark.read.parquet(f"{out}/snapshots")
+    except AnalysisException:
+        return None, -1
+    upto = snapshots.agg(F.max(UPTO)).first()[0]
+    if upto is None:
+        return None, -1
+    return snapshots.where(F.col(UPTO) == upto).drop(UPTO, "id"), int(upto)
+
+
 def latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """The latest published row of each key."""
-    changes = spark.read.parquet(f"{out}/changes")
+    """The latest published row of each key.
+
+    Reads the newest snapshot written by ``compact`` (if any) and only the
+    batches after it, which partition pruning on the batch column skips to.
+    """
+    snapshot, upto = _snapshot(spark, out)
+    changes = spark.read.parquet(f"{out}/changes").where(F.col(BATCH) > upto)
     values = [c for c in changes.columns if c not in keys and c not in (BATCH, ATTEMPT)]
-    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
+    rows = changes.select(*keys, *values, BATCH)
+    if snapshot is not None:
+        rows = rows.unionByName(snapshot.select(*keys, *values, F.lit(upto).alias(BATCH)))
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def compact(spark: SparkSession, out: str, keys: list[str]) -> int:
+    """Write the latest row of every key as a snapshot covering all batches so far; returns that batch.
+
+    Nothing is removed: later reads start from the snapshot and skip the
+    batches it covers.
+    """
+    upto = spark.read.parquet(f"{out}/changes").agg(F.max(BATCH)).first()[0]
+    if upto is None:
+        return -1
+    current = latest(spark, out, keys)
+    current.write.parquet(f"{out}/snapshots/{UPTO}={int(upto)}/id={uuid.uuid4().hex}")
+    return int(upto)
+
+
 def run_to_end(query: StreamingQuery) -> None:
     """Wait until the stream has processed every file present when it started."""
     query.awaitTermination()

@@ -102,3 +102,21 @@ def test_restart_from_checkpoint_neither_loses_nor_repeats(spark, odd_dir, fresh
     got = SJ.streaming_campaign_conversions(spark, src, out=f"{fresh}/streaming_campaign_conversions",
                                             files_per_trigger=2)
     assert _rows(got) == _rows(U.campaign_conversions(all_rows))
+
+
+def test_compacted_log_reads_the_same(spark, odd_dir, fresh):
+    from quarry.streaming.runner import compact, latest
+
+    table = pq.read_table(f"{odd_dir}/weblog.parquet").cast(ARROW_SCHEMA)
+    parts = _split(table, 4)
+    src = f"{fresh}/in"
+    _write_files(src, parts[:2])
+    out = f"{fresh}/counts"
+    SJ.streaming_action_counts(spark, src, out=out, files_per_trigger=1).collect()
+    before = _rows(latest(spark, out, ["hour", "action"]))
+    assert compact(spark, out, ["hour", "action"]) >= 0
+    assert _rows(latest(spark, out, ["hour", "action"])) == before
+    for i, part in enumerate(parts[2:], start=2):
+        pq.write_table(part, os.path.join(src, f"weblog-{i:03d}.parquet"))
+    got = SJ.streaming_action_counts(spark, src, out=out, files_per_trigger=1)
+    assert _rows(got) == _rows(actions.hourly_action_counts(_batch_of(spark, src)))
