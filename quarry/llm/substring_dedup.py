@@ -28,7 +28,8 @@ from quarry.session import materialize
 # Words of the prefix that partitions the suffixes.
 PREFIX_WORDS = 8
 # Contexts that one anchor's subtree may hold in memory; beyond it the prefix grows to the whole window.
-SUBTREE_CONTEXTS = 2_000
+# So many contexts are about 12 MB of word codes and ten times that while their tree is built.
+SUBTREE_CONTEXTS = 16_000
 # Contexts whose subtrees a task builds together.
 FOREST_CONTEXTS = 8_000
 
@@ -216,8 +217,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, prefix: int = PR
 
     shared = contexts.where("doc_id < last_doc").select(
         "context", F.col("doc_id").alias("first_doc"), F.lit(None).cast("array<struct<from: int, to: int>>").alias("runs"))
-    verdict = (shared.unionByName(narrow).unionByName(wide).groupBy("context")
-               .agg(F.min("first_doc").alias("first_doc"), F.first("runs", ignorenulls=True).alias("runs")))
+    # Written, so that the join reads both sides from a shuffle and can split a context that many documents hold.
+    verdict = materialize(shared.unionByName(narrow).unionByName(wide).groupBy("context").agg(
+        F.min("first_doc").alias("first_doc"), F.first("runs", ignorenulls=True).alias("runs")), "passage-verdicts")
     whole = F.array(F.struct(F.col("start").alias("from"), (F.col("start") + F.col("windows") + window - 1).alias("to")))
     moved = F.transform("runs", lambda r: F.struct((r["from"] + F.col("start")).alias("from"),
                                                    (r["to"] + F.col("start")).alias("to")))
