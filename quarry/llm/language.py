@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 # Bounds of the training sample: rows, landmarks among them, and characters of a sampled text.
 SAMPLE_ROWS, LANDMARKS, SAMPLE_CHARACTERS = 1_600, 160, 20_000
+# Rows of one language at most; up to a thousand, Spark drops the rest before it groups them.
+LANGUAGE_ROWS = 1_000
 RIDGE = 1e-2
 UNDETERMINED = "und"
 _BATCH = 128
@@ -80,7 +82,8 @@ def train_language_model(labelled: DataFrame, rows: int = SAMPLE_ROWS, landmarks
                             & (F.length("text") <= characters)).select("doc_id", "lang", "text")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     # Picked by id first, so that no text is moved but those of the sample.
-    ids = usable.select("doc_id", "lang").withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= rows)
+    ids = usable.select("doc_id", "lang").withColumn("turn", F.row_number().over(order)).where(
+        F.col("turn") <= min(rows, LANGUAGE_ROWS))
     picked = ids.orderBy("turn", "lang").limit(rows).collect()
     if not picked:
         return None
