@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from quarry.sources.lines import read_delimited
+
 FLIGHT_SCHEMA = StructType([
     StructField("flight_id", LongType()),
     StructField("year", IntegerType()),
@@ -44,8 +46,8 @@ _CSV = {
 
 def read_flights(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read one file or a folder of flight CSV with the declared schema; a
-    malformed line stops the job rather than being dropped."""
-    return spark.read.schema(FLIGHT_SCHEMA).options(**_CSV).option("mode", "FAILFAST").csv(paths)
+    malformed line stops the job rather than being dropped, whatever columns are used."""
+    return read_delimited(spark, paths, FLIGHT_SCHEMA, **_CSV)
 
 
 def write_flights(flights: DataFrame, path: str) -> None:

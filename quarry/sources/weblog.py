@@ -24,11 +24,14 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 def read_events(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read JSON lines with the declared schema; a malformed line or a
-    non-numeric uid stops the job instead of being dropped."""
-    return (spark.read.schema(WEBLOG_SCHEMA)
-            .option("mode", "FAILFAST")
-            .option("timestampNTZFormat", TIMESTAMP_FORMAT)
-            .json(path))
+    non-numeric uid stops the job instead of being dropped.
+
+    Lines are parsed as a whole, since Spark's JSON source checks only the
+    fields that a query uses.
+    """
+    parsed = F.from_json("value", WEBLOG_SCHEMA, {"mode": "FAILFAST", "timestampNTZFormat": TIMESTAMP_FORMAT})
+    lines = spark.read.text(path).where(F.trim("value") != "")
+    return lines.select(parsed.alias("event")).select("event.*")
 
 
 def clean_events(events: DataFrame) -> DataFrame:
