@@ -74,12 +74,16 @@ def scaler_table(scalers: DataFrame) -> DataFrame:
 
 
 def standardize(rows: DataFrame, scalers: DataFrame) -> DataFrame:
-    """(x − mean) / std per feature with the origin's training scalers; 0 where std is 0 or null."""
+    """(x − mean) / std per feature with the origin's training scalers; 0 where std is 0 or null.
+
+    An origin without training rows has no scalers, so all its features are 0.
+    """
     scaled = F.zip_with(
         F.zip_with("features", "mean", lambda x, m: F.struct(x.alias("x"), m.alias("m"))), "std",
         lambda xm, s: F.when(s.isNull() | (s == 0), F.lit(0.0)).otherwise((xm["x"] - xm["m"]) / s))
-    return (rows.join(sized_broadcast(scalers.select("origin", "mean", "std")), "origin")
-            .select("flight_id", "origin", "kind", "label", scaled.alias("features")))
+    zeros = F.transform("features", lambda _: F.lit(0.0))
+    return (rows.join(sized_broadcast(scalers.select("origin", "mean", "std")), "origin", "left")
+            .select("flight_id", "origin", "kind", "label", F.coalesce(scaled, zeros).alias("features")))
 
 
 def svm_weights(x: np.ndarray, y: np.ndarray, iterations: int = ITERATIONS, reg: float = REG,
@@ -164,10 +168,11 @@ def margin_of(weights: str = "weights", features: str = "features") -> F.Column:
 
 
 def predict(rows: DataFrame, models: DataFrame) -> DataFrame:
-    """Margin and 0/1 prediction for test and score rows of origins that have a model."""
+    """Margin and 0/1 prediction for test and score rows; without a model both are 0."""
     scored = rows.where(F.col("kind").isin("test", "score")).join(
-        sized_broadcast(models.select("origin", "weights")), "origin")
-    return scored.select("flight_id", "origin", "kind", "label", margin_of().alias("margin")).withColumn(
+        sized_broadcast(models.select("origin", "weights")), "origin", "left")
+    margin = F.coalesce(margin_of(), F.lit(0.0))
+    return scored.select("flight_id", "origin", "kind", "label", margin.alias("margin")).withColumn(
         "prediction", F.when(F.col("margin") > 0, 1).otherwise(0).cast("int"))
 
 

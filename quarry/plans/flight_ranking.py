@@ -91,8 +91,14 @@ class FlightModelRun:
 
 
 def fit_svms_resumable(train: DataFrame, model_dir: str, wave_size: int = WAVE_SIZE) -> DataFrame:
-    """Train the origins that ``model_dir`` does not hold yet, a wave at a time, appending each wave."""
+    """Train the origins that ``model_dir`` does not hold yet, a wave at a time, appending each wave.
+
+    Models lie in a folder named after their training rows, so a run on other
+    rows never takes up old models.
+    """
     spark = train.sparkSession
+    n, mark = train.agg(F.count("*"), F.bit_xor(F.xxhash64("flight_id", "label", "features"))).first()
+    model_dir = f"{model_dir}/rows={n}-{(mark or 0) & (1 << 64) - 1:016x}"
     done: set = set()
     try:
         done = {r["origin"] for r in spark.read.parquet(model_dir).select("origin").distinct().collect()}

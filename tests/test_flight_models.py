@@ -160,3 +160,16 @@ def test_cold_start_flights_explain_every_forced_zero(run):
         if fid in cold:
             assert r["score"] == 0.0
             assert (cold[fid]["reason"] == "no_history") == (not r["has_history"])
+
+
+def test_origins_without_training_rows_keep_their_flights(spark):
+    """Their features, margins and predictions are 0, and their test rows count."""
+    rows = spark.createDataFrame([(1, "AAA", "train", 1, [1.0] * 9), (2, "AAA", "train", 0, [3.0] * 9), (3, "BBB", "test", 1, [5.0] * 9),
+                                  (4, "BBB", "score", None, [5.0] * 9)], "flight_id long, origin string, kind string, label int, features array<double>")
+    scaled = M.standardize(rows, M.fit_scalers(rows.where("kind = 'train'")))
+    assert {r.flight_id: r.features for r in scaled.collect()}[4] == [0.0] * 9
+    models = spark.createDataFrame([("AAA", [1.0] * 9)], "origin string, weights array<double>")
+    predicted = M.predict(scaled, models)
+    assert sorted((r.flight_id, r.margin, r.prediction) for r in predicted.collect()) == [(3, 0.0, 0), (4, 0.0, 0)]
+    auc = M.test_auc(predicted, rows.select("origin").distinct())
+    assert {r.origin: r.n_test for r in auc.collect()} == {"AAA": 0, "BBB": 1}
