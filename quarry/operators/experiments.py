@@ -7,8 +7,6 @@ unpivoting that single row, so empty arms report zero.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,22 +73,24 @@ def revenue_per_visit(events: DataFrame, bots: DataFrame) -> DataFrame:
 
 
 def arm_funnel_summary(events: DataFrame, bots: DataFrame) -> DataFrame:
-    """Per arm: distinct human users and visits, landings, signups, orders and two rates."""
+    """Per arm: distinct human users and visits, landings, signups, orders and two rates; arms nobody saw have zeros."""
     ev = human_events(events, bots).select(
         "uid", "visit_id", _act().alias("action"),
         F.explode(F.array(arm_a(), arm_b())).alias("arm"))
-    return (ev.where(F.col("arm").isNotNull())
+    seen = (ev.where(F.col("arm").isNotNull())
             .groupBy(F.col("arm").cast("int").alias("arm"))
             .agg(F.count_distinct("uid").alias("users"),
                  F.count_distinct("visit_id").alias("visits"),
-                 *[F.count_if(F.col("action") == act).alias(name) for name, act in COUNTED])
+                 *[F.count_if(F.col("action") == act).alias(name) for name, act in COUNTED]))
+    arms = events.sparkSession.createDataFrame([(a,) for a in ALL_ARMS], "arm int")
+    return (arms.join(seen, "arm", "left").na.fill(0)
             .withColumn("signups_per_landing", F.try_divide(F.col("signups").cast("double"), F.col("landings")))
             .withColumn("orders_per_visit", F.try_divide(F.col("orders").cast("double"), F.col("visits"))))
 
 
 def _xlogy(o, e):
     # o·ln(o/e) with the convention 0·ln 0 = 0.
-    return F.when(o == 0, F.lit(0.0)).otherwise(o * F.log(o / e))
+    return F.when(o == 0, F.lit(0.0)).otherwise(o * F.log(F.try_divide(o, e)))
 
 
 def g_test_2x2(a1, a2, b1, b2) -> tuple:
@@ -103,7 +103,7 @@ def g_test_2x2(a1, a2, b1, b2) -> tuple:
     n = sum(cells[1:], cells[0])
     rows = [cells[0] + cells[1], cells[2] + cells[3]]
     cols = [cells[0] + cells[2], cells[1] + cells[3]]
-    expected = [rows[0] * cols[0] / n, rows[0] * cols[1] / n, rows[1] * cols[0] / n, rows[1] * cols[1] / n]
+    expected = [F.try_divide(r * c, n) for r in rows for c in cols]
     moved = [F.when(o > e, o - 0.5).when(o < e, o + 0.5).otherwise(o) for o, e in zip(cells, expected)]
     g = F.lit(2.0) * sum((_xlogy(o, e) for o, e in zip(moved[1:], expected[1:])), _xlogy(moved[0], expected[0]))
     bad = F.lit(False)
@@ -160,12 +160,3 @@ def days_for_confidence(arm_counts: DataFrame, z: float = 2.57, p: float = 0.5,
     return (out.withColumn("sample_size", sample.cast("bigint"))
             .withColumn("days", F.when(F.col("population") > 0,
                                        F.ceil(F.col("sample_size") / (n / F.lit(float(days))))).cast("bigint")))
-
-
-def days_needed(population: int, z: float = 2.57, p: float = 0.5, e: float = 0.01, days: int = 15):
-    """Plain-number form of ``days_for_confidence`` for one population."""
-    if population <= 0:
-        return None, None
-    n0 = z * z * p * (1 - p) / (e * e)
-    sample = math.ceil(n0 / (1 + (n0 - 1) / population))
-    return sample, math.ceil(sample / (population / days))

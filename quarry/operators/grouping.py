@@ -12,11 +12,11 @@ from quarry.operators.joins import join_keys
 def sum_by_key(df: DataFrame, keys: list[str], value: str, min_total: int | None = None) -> DataFrame:
     """Per key, the sum of ``value`` read as an integer; values that are not integers are skipped.
 
-    ``min_total`` keeps only totals above it. Spark sums partially before the shuffle.
+    ``min_total`` keeps only totals of at least that. Spark sums partially before the shuffle.
     """
     total = df.groupBy(*keys).agg(F.sum(F.col(value).cast("string").try_cast("bigint")).alias("total"))
     total = total.where(F.col("total").isNotNull())
-    return total.where(F.col("total") > min_total) if min_total is not None else total
+    return total.where(F.col("total") >= min_total) if min_total is not None else total
 
 
 def limit_groups(df: DataFrame, key: str, n: int = 100_000) -> DataFrame:

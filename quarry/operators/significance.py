@@ -422,6 +422,8 @@ def wilks_lambda(delays: DataFrame) -> DataFrame:
     r = total.join(within, "origin")
     det_t = F.col("txx") * F.col("tyy") - F.col("txy") * F.col("txy")
     det_w = F.col("wxx") * F.col("wyy") - F.col("wxy") * F.col("wxy")
-    value = F.when((det_t != 0) & (F.col("airlines") >= 2), det_w / det_t)
+    # Rounding leaves a tiny determinant where all points lie on a line.
+    spread = det_t > 1e-12 * F.col("txx") * F.col("tyy")
+    value = F.when(spread & (F.col("airlines") >= 2), det_w / det_t)
     return r.select("origin", F.col("n").cast("bigint"), F.col("airlines").cast("bigint"),
                     value.alias("wilks_lambda"))

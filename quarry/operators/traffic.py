@@ -65,7 +65,7 @@ def daily_traffic_summary(events: DataFrame, bots: DataFrame) -> DataFrame:
             .withColumn("ctr", F.try_divide(F.col("human_adclicks").cast("double"), F.col("human_visits"))))
 
 
-def approx_daily_reach(events: DataFrame, bots: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_reach(events: DataFrame, bots: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Per day: exact human events and HyperLogLog estimates of distinct users and visits."""
     return (human_events(events, bots).groupBy(F.to_date("tstamp").alias("day"))
             .agg(F.count(F.lit(1)).alias("events"),

@@ -6,6 +6,7 @@ import math
 
 import pytest
 
+from quarry.operators import experiments as X
 from quarry.plans import weblog_jobs as W
 
 
@@ -30,3 +31,16 @@ def test_gtests_match_formula(spark, medium_dir, job, metric):
         g, p = _g_test(a[metric], a["landings"] - a[metric], b[metric], b["landings"] - b[metric])
         assert r["g_stat"] == pytest.approx(g, rel=1e-9)
         assert r["p_value"] == pytest.approx(p, rel=1e-7)
+
+
+def test_log_with_two_arms_and_no_landings(spark):
+    """Missing arms count zero, and tests without data are null."""
+    events = spark.createDataFrame([(1, "v", "order", [1, 3]), (2, "w", "signup", [3, 1])],
+                                   "uid long, visit_id string, action string, experiments array<int>")
+    bots = spark.createDataFrame([], "uid long")
+    funnel = {r.arm: r for r in X.arm_funnel_summary(events, bots).collect()}
+    assert sorted(funnel) == [1, 2, 3, 4]
+    assert (funnel[2].users, funnel[2].orders, funnel[2].orders_per_visit) == (0, 0, None) and funnel[3].visits == 2
+    arms = spark.createDataFrame([(a, 0, 0, 0) for a in (1, 2, 3, 4)], "arm int, landings long, signups long, orders long")
+    for tested in (X.arm_signup_gtests(arms), X.arm_order_gtests(arms)):
+        assert [(r.g_stat, r.p_value) for r in tested.collect()] == [(None, None)] * 2

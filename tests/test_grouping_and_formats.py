@@ -13,7 +13,8 @@ def test_sum_by_key_skips_non_integers_and_applies_minimum(spark):
     df = spark.createDataFrame([("a", "3"), ("a", "x"), ("a", "4"), ("b", "1"), ("c", None), ("c", "2.5")],
                                "k string, v string")
     assert sorted(map(tuple, sum_by_key(df, ["k"], "v").collect())) == [("a", 7), ("b", 1)]
-    assert sorted(map(tuple, sum_by_key(df, ["k"], "v", min_total=1).collect())) == [("a", 7)]
+    assert sorted(map(tuple, sum_by_key(df, ["k"], "v", min_total=2).collect())) == [("a", 7)]
+    assert len(sum_by_key(df, ["k"], "v", min_total=7).collect()) == 1
 
 
 def test_limit_groups_keeps_first_keys_in_text_order(spark):

@@ -287,3 +287,9 @@ def test_weekday_spread_matches_pandas_on_table(spark, medium_dir):
         e = o.sum() / 7
         assert got[origin]["n"] == int(o.sum())
         assert got[origin]["statistic"] == pytest.approx(np.sum((o - e) ** 2 / e), rel=1e-9)
+
+
+def test_wilks_is_null_for_points_on_a_line(spark):
+    rows = [("AAA", "XY"[i % 2], 0.1 * i, str(3 * i)) for i in range(7)]
+    got = S.wilks_lambda(spark.createDataFrame(rows, "origin string, airline string, delay double, taxi_time_in string"))
+    assert [r.wilks_lambda for r in got.collect()] == [None]
