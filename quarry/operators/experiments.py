@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quarry.functions.arms import ALL_ARMS, FIRST_ARMS, SECOND_ARMS, arm_a, arm_b, has_arm
 from quarry.functions.distributions import chi2_upper_tail
 from quarry.functions.text import trimmed
-from quarry.operators.bots import human_events
+from quarry.operators.bots import flag_bot_events, human_events
 
 COUNTED = (("landings", "landed"), ("signups", "signup"), ("orders", "order"))
 
@@ -49,6 +49,25 @@ def experiment_arm_counts(events: DataFrame, bots: DataFrame) -> DataFrame:
     return _stack(row, ["arm"], [(a,) for a in ALL_ARMS], [n for n, _ in COUNTED], lambda kv: f"a{kv[0]}")
 
 
+def traffic_totals(events: DataFrame, bots: DataFrame) -> DataFrame:
+    """One row with users and visits of bots and humans, human ad clicks, and each arm's counts, from a single pass."""
+    counts = {f"a{arm}_{name}": F.count_if(has_arm(arm) & (F.col("act") == act)) for arm in ALL_ARMS for name, act in COUNTED}
+    counts["human_adclicks"] = F.count_if(F.col("act") == "adclick")
+    kinds = flag_bot_events(events, bots).withColumn("act", _act()).groupBy("is_bot").agg(
+        F.count_distinct("uid").alias("users"), F.count_distinct("visit_id").alias("visits"),
+        *[c.alias(name) for name, c in counts.items()])
+    of = lambda bot, name: F.coalesce(F.max(F.when(F.col("is_bot") == bot, F.col(name))), F.lit(0))
+    return kinds.agg(*[of(bot, name).alias(f"{who}_{name}") for who, bot in (("bot", True), ("human", False))
+                       for name in ("users", "visits")], *[of(False, name).alias(name) for name in counts])
+
+
+def arms_of_totals(totals: DataFrame) -> DataFrame:
+    """One row per arm with its counts and the human users and visits of the whole log."""
+    shared = ["human_users", "human_visits"]
+    row = totals.select("*", *[F.col(c).alias(f"a{arm}_{c}") for arm in ALL_ARMS for c in shared])
+    return _stack(row, ["arm"], [(a,) for a in ALL_ARMS], [n for n, _ in COUNTED] + shared, lambda kv: f"a{kv[0]}")
+
+
 def signup_rates(events: DataFrame, bots: DataFrame) -> DataFrame:
     """Signups in each arm divided by all distinct human users."""
     ev = human_events(events, bots).select("uid", "experiments", _act().alias("action"))

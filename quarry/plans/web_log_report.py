@@ -8,20 +8,22 @@ experiment needs. Each section is a set of rows (section, its keys, a map of
 named figures), so the per-campaign section stays as distributed as the
 conversions it comes from instead of being packed into one record.
 
-Bot detection runs once and is written as a table; the conversion and
-experiment tables feeding several sections are kept for reuse.
+The log is read for the bot set, for the conversions, and once for all
+traffic and experiment figures; the results are written as tables that the
+sections share.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators import bots as B
 from quarry.operators import experiments as X
 from quarry.operators import funnel as U
-from quarry.operators import traffic as T
-from quarry.session import persisted
+from quarry.session import materialize
 from quarry.sources.sinks import write_report
 
 KEYS = {"campaign": "string", "query": "string", "arm": "int", "other_arm": "int", "metric": "string"}
@@ -36,20 +38,23 @@ def _section(df: DataFrame, name: str, figures: list[str], **keys: Column) -> Da
 
 def web_log_report(events: DataFrame) -> DataFrame:
     """(section, campaign, query, arm, other_arm, metric, figures) rows of the whole report."""
-    bots = B.bot_set(events)
-    conversions = persisted(U.campaign_conversions(events))
-    human_visits = T.human_visit_count(events, bots)
-    arms = persisted(X.experiment_arm_counts(events, bots))
+    with ThreadPoolExecutor(1) as pool:  # conversions need no bot set
+        converting = pool.submit(lambda: materialize(U.campaign_conversions(events), "conversions"))
+        totals = materialize(X.traffic_totals(events, B.bot_set(events)), "traffic-totals")
+        conversions = converting.result()
+    arms = X.arms_of_totals(totals)
+    rate = lambda part, whole: F.try_divide(F.col(part).cast("double"), F.col(whole))
     parts = [
-        _section(T.bot_visit_count(events, bots), "bot_visits", ["bot_users", "bot_visits"]),
-        _section(T.click_through_rate(events, bots), "click_through_rate", ["human_adclicks", "human_visits", "ctr"]),
+        _section(totals, "bot_visits", ["bot_users", "bot_visits"]),
+        _section(totals.withColumn("ctr", rate("human_adclicks", "human_visits")), "click_through_rate", ["human_adclicks", "human_visits", "ctr"]),
         _section(U.campaign_conversion_spread(conversions), "campaign_spread", ["conversions", "std_dev"],
                  campaign=F.col("campaign"), query=F.col("query")),
-        _section(U.best_campaign(conversions, human_visits), "best_campaign", ["conversions", "human_visits", "mean"],
+        _section(U.best_campaign(conversions, totals.select("human_visits")), "best_campaign", ["conversions", "human_visits", "mean"],
                  campaign=F.col("campaign"), query=F.col("query")),
-        _section(X.signup_rates(events, bots), "signup_rate", ["signups", "human_users", "rate"], arm=F.col("arm")),
-        _section(X.revenue_per_visit(events, bots), "revenue_per_visit", ["orders", "human_visits",
-                                                                          "revenue_per_visit"], arm=F.col("arm")),
+        _section(arms.withColumn("rate", rate("signups", "human_users")), "signup_rate",
+                 ["signups", "human_users", "rate"], arm=F.col("arm")),
+        _section(arms.withColumn("revenue_per_visit", rate("orders", "human_visits")), "revenue_per_visit",
+                 ["orders", "human_visits", "revenue_per_visit"], arm=F.col("arm")),
         _section(X.arm_signup_gtests(arms), "signup_gtest",
                  ["signups_a", "landings_a", "signups_b", "landings_b", "g_stat", "p_value"],
                  arm=F.col("arm_a"), other_arm=F.col("arm_b")),

@@ -31,4 +31,8 @@ def test_report_sections_match_jobs(spark, medium_dir):
     assert {r["arm"]: r["figures"]["rate"] for r in by_section["signup_rate"]} == pytest.approx(rates)
     days = {r["metric"]: r["days"] for r in W.days_for_confidence(spark, medium_dir).collect()}
     assert {r["metric"]: r["figures"]["days"] for r in by_section["days_for_confidence"]} == days
-    assert len(by_section["signup_gtest"]) == 2
+    revenue = {r["arm"]: r["revenue_per_visit"] for r in W.revenue_per_visit(spark, medium_dir).collect()}
+    assert {r["arm"]: r["figures"]["revenue_per_visit"] for r in by_section["revenue_per_visit"]} == pytest.approx(revenue)
+    assert by_section["bot_visits"][0]["figures"]["bot_users"] == bots["bot_users"]
+    tests = {r["arm_a"]: r["g_stat"] for r in W.arm_signup_gtests(spark, medium_dir).collect()}
+    assert {r["arm"]: r["figures"]["g_stat"] for r in by_section["signup_gtest"]} == pytest.approx(tests)
