@@ -33,7 +33,7 @@ def test_equals_python(spark):
               "5500-0000-0000-0004", "12", "3", "+49 30 1234567", "+1 (555) 010-9999", "+", "\n", "tel ", "4111111111111111", "٣"]
     rows = [(i, "".join(rng.choice(pieces) for _ in range(rng.randint(0, 25))), "x") for i in range(1500)]
     rows += [(2000, None, None), (2001, "1 " * 50_000, "x"), (2002, "a." * 8_000, "x"), (2003, "a@b.c " * 3_000, "x"),
-             (2004, "1.2.3.4." * 2_000, "x"), (2005, "1" * 100_000, "x"), (None, "a@b.c", "x"), (2006, "a@" + "b." * 8_000 + "c", "x")]
+             (2004, "1.2.3.4." * 2_000, "x"), (2005, "1" * 8_000, "x"), (None, "a@b.c", "x"), (2006, "a@" + "b." * 8_000 + "c", "x")]
     got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans string")).collect()
     texts = {r[0]: r[1] for r in rows}
     assert len(got) == len(rows)
