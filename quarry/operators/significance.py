@@ -11,7 +11,10 @@ values. Tail probabilities are the only Python step, one value per group.
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -38,6 +41,8 @@ POWER_DIVERGENCE_LAMBDAS = (
     ("cressie-read", 2.0 / 3.0),
 )
 
+BY = ("origin",)
+
 WEEKDAYS = (1, 2, 3, 4, 5)
 WEEKEND = (6, 7)
 
@@ -71,52 +76,51 @@ def contingency_margins(cells: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("total")))
 
 
-def cell_grid(groups: DataFrame, group_keys: list[str], domains: dict[str, tuple]) -> DataFrame:
-    """Every combination of the dimension levels for each group, generated by explode, not by a join."""
-    combos = [()]
-    for levels in domains.values():
-        combos = [c + (v,) for c in combos for v in levels]
-    names = list(domains)
-    cells = F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, combo)]) for combo in combos])
-    return (groups.select(*group_keys).distinct().select(*group_keys, F.explode(cells).alias("c"))
-            .select(*group_keys, *[F.col(f"c.{n}").alias(n) for n in names]))
-
-
 def expected_counts(cells: DataFrame, group_keys: list[str], domains: dict[str, tuple]) -> DataFrame:
     """Observed and independence-expected count of every cell of each group's table.
 
     expected = Π (margin of each dimension) / N^(d − 1) for a d-dimensional
-    table with N rows. Empty cells are included with observed 0.
+    table with N rows. Empty cells are included with observed 0. All cells are
+    counted in one aggregation, so the rows are read once.
     """
     dims = list(domains)
-    observed = cells.groupBy(*group_keys, *dims).agg(F.count(F.lit(1)).alias("observed"))
-    grid = cell_grid(cells, group_keys, domains)
-    full = (grid.join(observed, [*group_keys, *dims], "left")
-            .withColumn("observed", F.coalesce(F.col("observed"), F.lit(0)).cast("bigint")))
+    counted = [F.struct(*[F.lit(v).alias(d) for d, v in zip(dims, levels)],
+                        F.count_if(reduce(Column.__and__, [F.col(d) == v for d, v in zip(dims, levels)])).alias("observed"))
+               for levels in itertools.product(*domains.values())]
+    full = (cells.groupBy(*group_keys).agg(F.array(*counted).alias("cells"))
+            .select(*group_keys, F.explode("cells").alias("c")).select(*group_keys, "c.*"))
     n = F.sum("observed").over(Window.partitionBy(*group_keys))
     product = F.lit(1.0)
     for d in dims:
         product = product * F.sum("observed").over(Window.partitionBy(*group_keys, d))
-    return full.withColumn("n", n).withColumn(
-        "expected", product / F.pow(F.col("n").cast("double"), F.lit(float(len(dims) - 1))))
+    expected = F.try_divide(product, F.pow(F.col("n").cast("double"), F.lit(float(len(dims) - 1))))
+    return full.withColumn("n", n).withColumn("expected", F.coalesce(expected, F.lit(0.0)))
+
+
+def moved_half(observed: Column, expected: Column) -> Column:
+    """Yates' correction: the count moved 0.5 towards its expectation."""
+    return F.when(observed > expected, observed - 0.5).when(observed < expected, observed + 0.5).otherwise(observed)
 
 
-def independence_chi_square(cells: DataFrame, group_keys: list[str], domains: dict[str, tuple]) -> DataFrame:
-    """Per group, Pearson's chi-square test of mutual independence of the dimensions.
+def independence_chi_square(cells: DataFrame, group_keys: list[str], domains: dict[str, tuple],
+                            correction: bool = False, lam: float = 1.0) -> DataFrame:
+    """Per group, a test of mutual independence of the dimensions.
 
+    ``lam`` chooses the power divergence: 1 is Pearson's chi-square, 0 the G statistic.
+    ``correction`` applies Yates' correction where there is one degree of freedom.
     dof = Π levels − Σ levels + d − 1; statistic and p_value are null when any
-    expected count is 0. No continuity correction.
+    expected count is 0.
     """
     sizes = [len(v) for v in domains.values()]
     dof = math.prod(sizes) - sum(sizes) + len(sizes) - 1
     table = expected_counts(cells, group_keys, domains)
-    term = F.when(F.col("expected") > 0, (F.col("observed") - F.col("expected")) ** 2 / F.col("expected"))
+    observed, expected = F.col("observed").cast("double"), F.col("expected")
+    if correction and dof == 1:
+        observed = moved_half(observed, expected)
+    term = F.when(expected > 0, divergence_term(observed, expected, lam))
     per_group = table.groupBy(*group_keys).agg(
-        F.first("n").cast("bigint").alias("n"),
-        F.sum(term).alias("s"),
-        F.min("expected").alias("min_expected"))
-    statistic = F.when(F.col("min_expected") > 0, F.col("s"))
-    return per_group.select(*group_keys, "n", statistic.alias("statistic"), F.lit(dof).alias("dof")).withColumn(
+        F.first("n").cast("bigint").alias("n"), F.when(F.count_if(term.isNull()) == 0, F.sum(term)).alias("statistic"))
+    return per_group.select(*group_keys, "n", "statistic", F.lit(dof).alias("dof")).withColumn(
         "p_value", chi2_upper_tail(F.col("statistic"), F.col("dof")))
 
 
@@ -127,36 +131,47 @@ def experiment_domains() -> dict[str, tuple]:
 # ------------------------------------------------------------ goodness of fit
 
 
-def power_divergence(counts: Column, lam: float) -> Column:
-    """Cressie–Read power divergence of an array of counts against a uniform spread.
+def divergence_term(observed: Column, expected: Column, lam: float) -> Column:
+    """One category's part of the Cressie–Read power divergence; null where it is infinite.
 
-    Null when the statistic is infinite (a zero count under λ ≤ 0, except
-    λ = 0 where 0·ln 0 = 0) or when all counts are 0.
+    Parts of one table add up to the statistic, given that its observed and expected counts
+    have equal sums. A zero count is infinite under a negative λ.
     """
-    n = F.aggregate(counts, F.lit(0).cast("bigint"), lambda acc, o: acc + o)
-    e = n.cast("double") / F.size(counts)
-    any_zero = F.exists(counts, lambda o: o == 0)
+    if lam == 1.0:
+        return (observed - expected) * (observed - expected) / expected
     if lam == 0.0:
-        total = F.aggregate(counts, F.lit(0.0), lambda acc, o: acc + F.when(o == 0, F.lit(0.0)).otherwise(
-            o * F.log(o / e)))
-        stat = 2.0 * total
-    elif lam == -1.0:
-        stat = 2.0 * F.aggregate(counts, F.lit(0.0), lambda acc, o: acc + e * F.log(e / o))
-    else:
-        total = F.aggregate(counts, F.lit(0.0), lambda acc, o: acc + o * (F.pow(o / e, F.lit(lam)) - 1.0))
-        stat = 2.0 / (lam * (lam + 1.0)) * total
-    infinite = any_zero if lam < 0 else F.lit(False)
-    return F.when((n > 0) & ~infinite, stat)
-
-
-def uniform_fit(counts_row: DataFrame, counts: str = "counts") -> DataFrame:
-    """The six named power-divergence statistics of one row of category counts, one row each."""
+        return F.when(observed == 0, F.lit(0.0)).otherwise(2.0 * observed * F.log(observed / expected))
+    if lam == -1.0:
+        return F.when(observed > 0, 2.0 * expected * F.log(expected / observed))
+    part = 2.0 / (lam * (lam + 1.0)) * observed * (F.pow(observed / expected, F.lit(lam)) - 1.0)
+    return part if lam > 0 else F.when(observed > 0, part)
+
+
+def power_divergence(counts: Column, lam: float, expected: Column | None = None) -> Column:
+    """Cressie–Read power divergence of an array of counts against ``expected`` (by default a uniform spread).
+
+    Null when the statistic is infinite or when all counts are 0.
+    """
+    n = F.aggregate(counts, F.lit(0).cast("bigint"), lambda acc, o: acc + o)
+    if expected is None:
+        expected = F.transform(counts, lambda _: n.cast("double") / F.size(counts))
+    terms = F.zip_with(counts, expected, lambda o, e: divergence_term(o.cast("double"), e, lam))
+    return F.when(n > 0, F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t))
+
+
+def goodness_of_fit(counts_row: DataFrame, counts: str = "counts", expected: str | None = None,
+                    ddof: int = 0) -> DataFrame:
+    """The six named power-divergence statistics of rows of category counts, one row each.
+
+    ``expected`` names an array column of expected counts (by default uniform); ``ddof`` lowers
+    the degrees of freedom by the number of fitted parameters.
+    """
     k = F.size(F.col(counts))
     rows = [F.struct(F.lit(name).alias("lambda_name"), F.lit(lam).alias("lambda"),
-                     power_divergence(F.col(counts), lam).alias("statistic"))
+                     power_divergence(F.col(counts), lam, F.col(expected) if expected else None).alias("statistic"))
             for name, lam in POWER_DIVERGENCE_LAMBDAS]
     n = F.aggregate(F.col(counts), F.lit(0).cast("bigint"), lambda acc, o: acc + o)
-    out = counts_row.select(n.alias("n"), (k - 1).alias("dof"), F.explode(F.array(*rows)).alias("r"))
+    out = counts_row.select(n.alias("n"), (k - 1 - ddof).alias("dof"), F.explode(F.array(*rows)).alias("r"))
     return out.select("r.lambda_name", "r.lambda", "n", "r.statistic", "dof").withColumn(
         "p_value", chi2_upper_tail(F.col("statistic"), F.col("dof")))
 
@@ -180,7 +195,11 @@ def weekday_spread(history: DataFrame) -> DataFrame:
         "p_value", chi2_upper_tail(F.col("statistic"), F.lit(6)))
 
 
-# ------------------------------------------------------------- delay samples
+# -------------------------------------------------------------------- samples
+#
+# The tests take any table: ``by`` names the columns that group its rows, ``sample`` the column that
+# tells samples apart (1 and 2 where a test compares two), and ``value`` the measured number.
+# The defaults are those of flight delays.
 
 
 def flight_delays(history: DataFrame, *columns: str) -> DataFrame:
@@ -201,22 +220,27 @@ def weekday_sample() -> Column:
     return F.when(F.col("dow").isin(*WEEKDAYS), 1).when(F.col("dow").isin(*WEEKEND), 2)
 
 
-def _value_counts(delays: DataFrame, key: str, group: Column) -> DataFrame:
-    """(key, g, value, c): rows per group and distinct value."""
-    return (delays.select(key, group.alias("g"), F.col("delay").alias("value"))
-            .where(F.col("g").isNotNull())
-            .groupBy(key, "g", "value").agg(F.count(F.lit(1)).alias("c")))
+def _sample(column: str | None) -> Column:
+    """The column that holds 1 and 2 for the two samples; weekdays and weekends by default."""
+    return F.col(column) if column else weekday_sample()
 
 
-def _ranked(counts: DataFrame, key: str) -> DataFrame:
+def _value_counts(rows: DataFrame, by: Sequence[str], group: Column, value: str) -> DataFrame:
+    """(by, g, value, c): rows per group and distinct value."""
+    return (rows.select(*by, group.alias("g"), F.col(value).alias("value"))
+            .where(F.col("g").isNotNull() & F.col("value").isNotNull())
+            .groupBy(*by, "g", "value").agg(F.count(F.lit(1)).alias("c")))
+
+
+def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each row's mid-rank and tie size t within its key's pooled values.
 
     The running count up to and including a value (a range frame takes in
     all rows of equal value) less t gives the values below it. Each window
     sees the key's distinct (group, value) rows, not its raw rows.
     """
-    upto = Window.partitionBy(key).orderBy("value").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    t = F.sum("c").over(Window.partitionBy(key, "value"))
+    upto = Window.partitionBy(*by).orderBy("value").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    t = F.sum("c").over(Window.partitionBy(*by, "value"))
     return counts.withColumn("t", t).withColumn(
         "midrank", F.sum("c").over(upto) - F.col("t") + (F.col("t") + 1) / 2.0)
 
@@ -233,10 +257,10 @@ def _tie_factor(n: Column, tie_sum: Column) -> Column:
     return F.when(n > 1, F.lit(1.0) - tie_sum / (nd * nd * nd - nd))
 
 
-def _two_sample_ranks(delays: DataFrame) -> DataFrame:
+def _two_sample_ranks(delays: DataFrame, by: Sequence[str], sample: str | None, value: str) -> DataFrame:
     """Per origin: n1, n2, R1 (rank sum of the weekday sample) and the tie factor T, in one aggregation."""
-    ranked = _ranked(_value_counts(delays, "origin", weekday_sample()), "origin")
-    sums = ranked.groupBy("origin").agg(
+    ranked = _ranked(_value_counts(delays, by, _sample(sample), value), by)
+    sums = ranked.groupBy(*by).agg(
         F.sum(F.when(F.col("g") == 1, F.col("c")).otherwise(0)).cast("bigint").alias("n1"),
         F.sum(F.when(F.col("g") == 2, F.col("c")).otherwise(0)).cast("bigint").alias("n2"),
         F.sum(F.when(F.col("g") == 1, F.col("c") * F.col("midrank")).otherwise(0.0)).alias("r1"),
@@ -244,42 +268,42 @@ def _two_sample_ranks(delays: DataFrame) -> DataFrame:
     return sums.withColumn("tie", _tie_factor(F.col("n"), F.col("tie_sum")))
 
 
-def mann_whitney(delays: DataFrame) -> DataFrame:
+def mann_whitney(delays: DataFrame, by: Sequence[str] = BY, sample: str | None = None, value: str = "delay") -> DataFrame:
     """Per origin, tie-corrected one-sided Mann–Whitney test of weekday against weekend delays."""
-    r = _two_sample_ranks(delays)
+    r = _two_sample_ranks(delays, by, sample, value)
     n1, n2, nn = F.col("n1").cast("double"), F.col("n2").cast("double"), F.col("n").cast("double")
     u1 = F.col("r1") - n1 * (n1 + 1) / 2
     u2 = n1 * n2 - u1
     ok = (F.col("n1") > 0) & (F.col("n2") > 0) & (F.col("tie") != 0)
     z = (F.greatest(u1, u2) - 0.5 - n1 * n2 / 2) / F.sqrt(F.col("tie") * n1 * n2 * (nn + 1) / 12)
-    out = r.select("origin", "n1", "n2", F.when(ok, F.least(u1, u2)).alias("u"), F.when(ok, z).alias("z"))
-    return out.select("origin", "n1", "n2", "u", normal_upper_tail(F.col("z")).alias("p_value"))
+    out = r.select(*by, "n1", "n2", F.when(ok, F.least(u1, u2)).alias("u"), F.when(ok, z).alias("z"))
+    return out.select(*by, "n1", "n2", "u", normal_upper_tail(F.col("z")).alias("p_value"))
 
 
-def rank_sum_test(delays: DataFrame) -> DataFrame:
+def rank_sum_test(delays: DataFrame, by: Sequence[str] = BY, sample: str | None = None, value: str = "delay") -> DataFrame:
     """Per origin, two-sided Wilcoxon rank-sum test of weekday against weekend delays, no tie correction."""
-    r = _two_sample_ranks(delays)
+    r = _two_sample_ranks(delays, by, sample, value)
     n1, n2, nn = F.col("n1").cast("double"), F.col("n2").cast("double"), F.col("n").cast("double")
     ok = (F.col("n1") > 0) & (F.col("n2") > 0)
     z = F.when(ok, (F.col("r1") - n1 * (nn + 1) / 2) / F.sqrt(n1 * n2 * (nn + 1) / 12))
-    out = r.select("origin", "n1", "n2", z.alias("z"))
+    out = r.select(*by, "n1", "n2", z.alias("z"))
     return out.withColumn("p_value", 2.0 * normal_upper_tail(F.abs(F.col("z"))))
 
 
-def ks_two_sample(delays: DataFrame) -> DataFrame:
+def ks_two_sample(delays: DataFrame, by: Sequence[str] = BY, sample: str | None = None, value: str = "delay") -> DataFrame:
     """Per origin, two-sample Kolmogorov–Smirnov test of weekday against weekend delays."""
-    counts = _value_counts(delays, "origin", weekday_sample())
-    per_value = counts.groupBy("origin", "value").agg(
+    counts = _value_counts(delays, by, _sample(sample), value)
+    per_value = counts.groupBy(*by, "value").agg(
         F.sum(F.when(F.col("g") == 1, F.col("c")).otherwise(0)).alias("c1"),
         F.sum(F.when(F.col("g") == 2, F.col("c")).otherwise(0)).alias("c2"))
-    upto = Window.partitionBy("origin").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("origin")
+    upto = Window.partitionBy(*by).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*by)
     steps = per_value.select(
-        "origin", F.sum("c1").over(upto).alias("k1"), F.sum("c2").over(upto).alias("k2"),
+        *by, F.sum("c1").over(upto).alias("k1"), F.sum("c2").over(upto).alias("k2"),
         F.sum("c1").over(whole).alias("n1"), F.sum("c2").over(whole).alias("n2"))
     gap = F.when((F.col("n1") > 0) & (F.col("n2") > 0),
                  F.abs(F.col("k1") / F.col("n1") - F.col("k2") / F.col("n2")))
-    per_origin = steps.groupBy("origin").agg(
+    per_origin = steps.groupBy(*by).agg(
         F.first("n1").cast("bigint").alias("n1"), F.first("n2").cast("bigint").alias("n2"),
         F.max(gap).alias("gap"))
     n1, n2 = F.col("n1").cast("double"), F.col("n2").cast("double")
@@ -287,24 +311,24 @@ def ks_two_sample(delays: DataFrame) -> DataFrame:
     m = F.sqrt(n1 * n2 / (n1 + n2))
     d = F.when(ok, F.col("gap"))
     lam = F.when(ok, (m + 0.12 + 0.11 / m) * F.col("gap"))
-    return per_origin.select("origin", "n1", "n2", d.alias("d"), kolmogorov_upper_tail(lam).alias("p_value"))
+    return per_origin.select(*by, "n1", "n2", d.alias("d"), kolmogorov_upper_tail(lam).alias("p_value"))
 
 
-def kruskal_wallis(delays: DataFrame) -> DataFrame:
+def kruskal_wallis(delays: DataFrame, by: Sequence[str] = BY, sample: str = "airline", value: str = "delay") -> DataFrame:
     """Per origin, Kruskal–Wallis test of whether delays differ between airlines."""
-    ranked = _ranked(_value_counts(delays, "origin", F.col("airline")), "origin")
-    per_group = ranked.groupBy("origin", "g").agg(
+    ranked = _ranked(_value_counts(delays, by, F.col(sample), value), by)
+    per_group = ranked.groupBy(*by, "g").agg(
         F.sum("c").alias("ni"), F.sum(F.col("c") * F.col("midrank")).alias("ri"), _tie_sum().alias("ties"))
-    r = per_group.groupBy("origin").agg(
+    r = per_group.groupBy(*by).agg(
         F.count(F.lit(1)).alias("groups"), F.sum(F.col("ri") * F.col("ri") / F.col("ni")).alias("s"),
         F.sum("ni").alias("n"), F.sum("ties").alias("tie_sum"))
     nn = F.col("n").cast("double")
     tie = _tie_factor(F.col("n"), F.col("tie_sum"))
     ok = (F.col("groups") >= 2) & (tie != 0)
     h = F.when(ok, (12.0 / (nn * (nn + 1)) * F.col("s") - 3 * (nn + 1)) / tie)
-    out = r.select("origin", F.col("groups").cast("bigint"), F.col("n").cast("bigint"), h.alias("h"),
+    out = r.select(*by, F.col("groups").cast("bigint"), F.col("n").cast("bigint"), h.alias("h"),
                    (F.col("groups") - 1).alias("dof"))
-    return out.select("origin", "groups", "n", "h", chi2_upper_tail(F.col("h"), F.col("dof")).alias("p_value"))
+    return out.select(*by, "groups", "n", "h", chi2_upper_tail(F.col("h"), F.col("dof")).alias("p_value"))
 
 
 def _block_ranks(values: list[Column]) -> list[Column]:
@@ -321,51 +345,39 @@ def friedman_test(delays: DataFrame) -> DataFrame:
     """Per origin, Friedman test of morning, afternoon and evening delays, blocking by date.
 
     A cell is the mean delay of a date's flights in one band; dates missing
-    a band are dropped.
+    a band are no blocks. An origin without blocks has null statistics.
     """
     t = F.col("sched_dep_time")
     band = F.when(t < MORNING_END, 0).when(t < EVENING_START, 1).otherwise(2)
-    blocks = (delays.withColumn("band", band).groupBy("origin", "year", "month", "dom")
-              .agg(*[F.avg(F.when(F.col("band") == b, F.col("delay"))).alias(f"v{b}") for b in range(3)])
-              .where(F.col("v0").isNotNull() & F.col("v1").isNotNull() & F.col("v2").isNotNull()))
+    dates = (delays.withColumn("band", band).groupBy("origin", "year", "month", "dom")
+             .agg(*[F.avg(F.when(F.col("band") == b, F.col("delay"))).alias(f"v{b}") for b in range(3)]))
     vals = [F.col(f"v{b}") for b in range(3)]
-    ranks = _block_ranks(vals)
+    whole = vals[0].isNotNull() & vals[1].isNotNull() & vals[2].isNotNull()
     pairs_equal = sum((F.when(vals[i] == vals[j], 1).otherwise(0) for i in range(3) for j in range(i + 1, 3)),
                       F.lit(0))
     # Three equal values form one tie group of 3 (27 − 3 = 24); exactly one equal pair, a group of 2 (6).
     ties = F.when(pairs_equal == 3, 24.0).when(pairs_equal == 1, 6.0).otherwise(0.0)
-    per_origin = blocks.select("origin", *[r.alias(f"r{b}") for b, r in enumerate(ranks)], ties.alias("ties")) \
-        .groupBy("origin").agg(F.count(F.lit(1)).alias("blocks"),
-                               *[F.sum(f"r{b}").alias(f"s{b}") for b in range(3)],
-                               F.sum("ties").alias("tie_sum"))
-    k = 3.0
-    n = F.col("blocks").cast("double")
+    per_origin = dates.groupBy("origin").agg(
+        F.count_if(whole).alias("blocks"), F.sum(F.when(whole, ties)).alias("tie_sum"),
+        *[F.sum(F.when(whole, r)).alias(f"s{b}") for b, r in enumerate(_block_ranks(vals))])
+    k, n = 3.0, F.nullif(F.col("blocks"), F.lit(0)).cast("double")
     c = F.lit(1.0) - F.col("tie_sum") / (k * n * (k * k - 1))
     sum_sq = sum((F.col(f"s{b}") * F.col(f"s{b}") for b in range(3)), F.lit(0.0))
-    stat = F.when((F.col("blocks") > 0) & (c != 0), (12.0 / (k * n * (k + 1)) * sum_sq - 3 * n * (k + 1)) / c)
+    stat = F.when(c != 0, (12.0 / (k * n * (k + 1)) * sum_sq - 3 * n * (k + 1)) / c)
     out = per_origin.select("origin", F.col("blocks").cast("bigint"), stat.alias("statistic"))
     return out.withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.lit(2)))
 
 
-def friedman_origins(delays: DataFrame) -> DataFrame:
-    """Every origin with a delay, with its Friedman result (zero blocks give nulls)."""
-    tested = friedman_test(delays)
-    origins = delays.select("origin").distinct()
-    return (origins.join(tested, "origin", "left")
-            .select("origin", F.coalesce(F.col("blocks"), F.lit(0)).cast("bigint").alias("blocks"),
-                    "statistic", "p_value"))
-
-
-def pooled_t_test(delays: DataFrame) -> DataFrame:
+def pooled_t_test(delays: DataFrame, by: Sequence[str] = BY, sample: str | None = None, value: str = "delay") -> DataFrame:
     """Per origin, pooled-variance two-sample t-test of weekday against weekend delays."""
-    g = weekday_sample()
-    x = F.col("delay").cast("double")
-    rows = delays.select("origin", g.alias("g"), x.alias("x"))
+    g = _sample(sample)
+    x = F.col(value).cast("double")
+    rows = delays.select(*by, g.alias("g"), x.alias("x"))
 
     def part(i, agg):
         return agg(F.when(F.col("g") == i, F.col("x")))
 
-    per_origin = rows.groupBy("origin").agg(
+    per_origin = rows.groupBy(*by).agg(
         part(1, F.count).alias("n1"), part(2, F.count).alias("n2"),
         part(1, F.avg).alias("m1"), part(2, F.avg).alias("m2"),
         part(1, F.var_pop).alias("v1"), part(2, F.var_pop).alias("v2"))
@@ -376,35 +388,35 @@ def pooled_t_test(delays: DataFrame) -> DataFrame:
     ok = (F.col("n1") > 0) & (F.col("n2") > 0) & (nn >= 3) & (sp2 != 0)
     t = F.when(ok, (F.col("m1") - F.col("m2")) / F.sqrt(sp2 * (1.0 / n1 + 1.0 / n2)))
     dof = (F.col("n1") + F.col("n2") - 2).cast("bigint")
-    out = per_origin.select("origin", F.col("n1").cast("bigint"), F.col("n2").cast("bigint"), t.alias("t"),
+    out = per_origin.select(*by, F.col("n1").cast("bigint"), F.col("n2").cast("bigint"), t.alias("t"),
                             dof.alias("dof"))
     return out.withColumn("p_value", t_two_sided_tail(F.col("t"), F.col("dof")))
 
 
-def nested_f_test(delays: DataFrame) -> DataFrame:
+def nested_f_test(delays: DataFrame, by: Sequence[str] = BY, sample: str = "airline", value: str = "delay") -> DataFrame:
     """Per origin, F-test of per-airline means against the origin mean.
 
     Residual sums of squares are n × population variance, which Spark
     aggregates with a numerically stable update.
     """
-    x = F.col("delay").cast("double")
-    per_airline = delays.groupBy("origin", "airline").agg(
+    x = F.col(value).cast("double")
+    per_airline = delays.groupBy(*by, sample).agg(
         F.count(F.lit(1)).alias("na"), (F.count(F.lit(1)) * F.var_pop(x)).alias("ss"))
-    within = per_airline.groupBy("origin").agg(F.count(F.lit(1)).alias("airlines"), F.sum("ss").alias("e_f"))
-    total = delays.groupBy("origin").agg(F.count(F.lit(1)).alias("n"), (F.count(F.lit(1)) * F.var_pop(x)).alias(
+    within = per_airline.groupBy(*by).agg(F.count(F.lit(1)).alias("airlines"), F.sum("ss").alias("e_f"))
+    total = delays.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), (F.count(F.lit(1)) * F.var_pop(x)).alias(
         "e_r"))
-    r = total.join(within, "origin")
+    r = total.join(within, list(by))
     nn, k = F.col("n").cast("double"), F.col("airlines").cast("double")
     df_r, df_f = nn - 1, nn - k
     ok = (F.col("airlines") >= 2) & (df_f > 0) & (F.col("e_f") != 0)
     f = F.when(ok, ((F.col("e_r") - F.col("e_f")) / (df_r - df_f)) / (F.col("e_f") / df_f))
-    out = r.select("origin", F.col("n").cast("bigint"), F.col("airlines").cast("bigint"), "e_r", "e_f",
+    out = r.select(*by, F.col("n").cast("bigint"), F.col("airlines").cast("bigint"), "e_r", "e_f",
                    f.alias("f"), (df_r - df_f).alias("d1"), df_f.alias("d2"))
-    return out.select("origin", "n", "airlines", "e_r", "e_f", "f",
+    return out.select(*by, "n", "airlines", "e_r", "e_f", "f",
                       f_upper_tail(F.col("f"), F.col("d1"), F.col("d2")).alias("p_value"))
 
 
-def wilks_lambda(delays: DataFrame) -> DataFrame:
+def wilks_lambda(delays: DataFrame, by: Sequence[str] = BY, sample: str = "airline") -> DataFrame:
     """Per origin, Wilks' lambda of airlines over (departure delay, taxi-in time): det W / det T."""
     rows = (delays.withColumn("y", digits_value("taxi_time_in").cast("double"))
             .where(F.col("y").isNotNull()).withColumn("x", F.col("delay").cast("double")))
@@ -414,16 +426,16 @@ def wilks_lambda(delays: DataFrame) -> DataFrame:
         return [(n * F.var_pop("x")).alias(f"{prefix}xx"), (n * F.var_pop("y")).alias(f"{prefix}yy"),
                 (n * F.covar_pop("x", "y")).alias(f"{prefix}xy")]
 
-    per_airline = rows.groupBy("origin", "airline").agg(*scatter("w"))
-    within = per_airline.groupBy("origin").agg(
+    per_airline = rows.groupBy(*by, sample).agg(*scatter("w"))
+    within = per_airline.groupBy(*by).agg(
         F.count(F.lit(1)).alias("airlines"), F.sum("wxx").alias("wxx"), F.sum("wyy").alias("wyy"),
         F.sum("wxy").alias("wxy"))
-    total = rows.groupBy("origin").agg(F.count(F.lit(1)).alias("n"), *scatter("t"))
-    r = total.join(within, "origin")
+    total = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), *scatter("t"))
+    r = total.join(within, list(by))
     det_t = F.col("txx") * F.col("tyy") - F.col("txy") * F.col("txy")
     det_w = F.col("wxx") * F.col("wyy") - F.col("wxy") * F.col("wxy")
     # Rounding leaves a tiny determinant where all points lie on a line.
     spread = det_t > 1e-12 * F.col("txx") * F.col("tyy")
     value = F.when(spread & (F.col("airlines") >= 2), det_w / det_t)
-    return r.select("origin", F.col("n").cast("bigint"), F.col("airlines").cast("bigint"),
+    return r.select(*by, F.col("n").cast("bigint"), F.col("airlines").cast("bigint"),
                     value.alias("wilks_lambda"))

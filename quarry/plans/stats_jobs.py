@@ -38,7 +38,7 @@ def independence_test(spark: SparkSession, folder: str) -> DataFrame:
 
 def power_divergence_fit(spark: SparkSession, folder: str) -> DataFrame:
     counts = S.landings_per_hour(read_table(spark, folder, "weblog"))
-    return S.uniform_fit(counts).select("lambda_name", "lambda", "n", "statistic", F.col("dof").cast("int"),
+    return S.goodness_of_fit(counts).select("lambda_name", "lambda", "n", "statistic", F.col("dof").cast("int"),
                                         "p_value")
 
 
@@ -63,7 +63,7 @@ def kruskal_wallis(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def friedman_test(spark: SparkSession, folder: str) -> DataFrame:
-    return S.friedman_origins(_delays(spark, folder, "year", "month", "dom", "sched_dep_time"))
+    return S.friedman_test(_delays(spark, folder, "year", "month", "dom", "sched_dep_time"))
 
 
 def pooled_t_test(spark: SparkSession, folder: str) -> DataFrame:

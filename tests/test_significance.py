@@ -62,7 +62,7 @@ def test_expected_counts_sum_to_n(spark):
 
 def test_power_divergence_check_value(spark):
     row = spark.createDataFrame([([16, 18, 16, 14, 12, 12],)], "counts array<bigint>")
-    got = {r["lambda_name"]: r for r in S.uniform_fit(row).collect()}
+    got = {r["lambda_name"]: r for r in S.goodness_of_fit(row).collect()}
     assert set(got) == {name for name, _ in S.POWER_DIVERGENCE_LAMBDAS}
     assert got["pearson"]["statistic"] == pytest.approx(2.0)
     assert got["pearson"]["p_value"] == pytest.approx(0.8491450361, rel=1e-8)
@@ -76,7 +76,7 @@ def test_power_divergence_check_value(spark):
 
 def test_power_divergence_zero_counts(spark):
     row = spark.createDataFrame([([0, 4, 4, 4],), ([0, 0, 0, 0],)], "counts array<bigint>")
-    got = S.uniform_fit(row).collect()
+    got = S.goodness_of_fit(row).collect()
     nonzero = {r["lambda_name"]: r["statistic"] for r in got if r["n"] == 12}
     assert nonzero["neyman"] is None and nonzero["freeman-tukey"] is None and nonzero["mod-log-likelihood"] is None
     assert nonzero["log-likelihood"] == pytest.approx(2 * 12 * math.log(4 / 3))
