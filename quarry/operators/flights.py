@@ -92,18 +92,18 @@ def feature_vector() -> F.Column:
         F.col("distance").cast("double"))
 
 
-def flight_features(flights: DataFrame, codes: DataFrame | None = None) -> DataFrame:
-    """One row per distinct flight of the stacked table: origin, scheduled flag, label and features.
+def flight_features(flights: DataFrame, codes: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct flight of the stacked table: origin, scheduled flag, label, features and the columns ``keep``.
 
     ``flights`` carries the ``scheduled`` flag; codes default to those built over it.
     """
     codes = persisted(category_codes(flights) if codes is None else codes)
     rows = distinct_flights(flights, "origin", "scheduled", "dep_delay", "cancelled", "sched_dep_time", "month",
-                            "dom", "dow", "airline", "dest", "plane_model", "seat_configuration", "distance")
+                            "dom", "dow", "airline", "dest", "plane_model", "seat_configuration", "distance", *keep)
     coded = encode_categories(rows, codes)
     return coded.select("flight_id", "origin", "scheduled",
                         F.when(~F.col("scheduled"), late_label()).cast("int").alias("label"),
-                        feature_vector().alias("features"))
+                        feature_vector().alias("features"), *keep)
 
 
 def libsvm_line(label: F.Column, features: str = "features", size: int = 9) -> F.Column:

@@ -6,12 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import flights as FL
 from quarry.operators import models as M
+from quarry.operators.factors import mix_shift, outcome_factors
+from quarry.plans import delay_backtest
 from quarry.plans.flight_ranking import FlightModelRun
 from quarry.session import scratch_path
 from quarry.sources.flights import union_flights
 from quarry.sources.sinks import write_lines
 from quarry.sources.tables import read_table
 
+# Attributes known before departure, as SQL expressions, whose mix is compared between history and schedule.
+MIX_FACTORS = {"hour": "sched_dep_time div 100",
+               **{c: c for c in ("dow", "airline", "dest", "plane_model", "seat_configuration")}}
+# Those that late departure may depend on.
+DELAY_FACTORS = {**MIX_FACTORS, "month": "month", "dom": "dom"}
+FACTOR_COLUMNS = ("origin", "sched_dep_time", "month", "dom", "dow", "airline", "dest", "plane_model", "seat_configuration")
+
 
 def _history(spark, folder):
     return read_table(spark, folder, "flight_history")
@@ -106,3 +115,19 @@ def rank_scheduled_flights(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_flights(spark: SparkSession, folder: str) -> DataFrame:
     return _both(spark, folder)
+
+
+def monthly_delay_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return delay_backtest.monthly_delay_backtest(_history(spark, folder), _schedule(spark, folder))
+
+
+def flight_factor_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """What late departure depends on at each origin."""
+    flights = FL.distinct_flights(_history(spark, folder), *FACTOR_COLUMNS, "dep_delay", "cancelled")
+    return outcome_factors(flights, DELAY_FACTORS, FL.late_label() == 1)
+
+
+def schedule_mix_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each origin's scheduled flights have the mix of its history."""
+    return mix_shift(*[FL.distinct_flights(table(spark, folder), *FACTOR_COLUMNS) for table in (_history, _schedule)],
+                     MIX_FACTORS)

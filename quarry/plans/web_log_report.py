@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import bots as B
@@ -25,6 +25,7 @@ from quarry.operators import experiments as X
 from quarry.operators import funnel as U
 from quarry.session import materialize
 from quarry.sources.sinks import write_report
+from quarry.sources.weblog import read_events
 
 KEYS = {"campaign": "string", "query": "string", "arm": "int", "other_arm": "int", "metric": "string"}
 
@@ -72,3 +73,37 @@ def write_web_log_report(events: DataFrame, path: str) -> DataFrame:
     report = web_log_report(events)
     write_report(report, path)
     return report
+
+
+# Figures of the flat report: section, figure and metric they come from.
+FIGURES = {
+    "bot_visits": ("bot_visits", "bot_visits", None),
+    "click_through_rate": ("click_through_rate", "ctr", None),
+    "signup_rate": ("signup_rate", "rate", None),
+    "revenue_per_visit": ("revenue_per_visit", "revenue_per_visit", None),
+    "signup_p_value": ("signup_gtest", "p_value", None),
+    "signup_days": ("days_for_confidence", "days", "signups"),
+    "order_days": ("days_for_confidence", "days", "orders"),
+    "standard_deviation": ("campaign_spread", "std_dev", None),
+    "highest_mean": ("best_campaign", "mean", None),
+}
+FIGURE_SCHEMA = "figure string, arm int, campaign string, query string, value double"
+
+
+def single_figures(report: DataFrame) -> DataFrame:
+    """The report as one row per figure: (figure, arm, campaign, query, value)."""
+    of_section = [F.when((F.col("section") == section) & F.col("metric").eqNullSafe(F.lit(metric)),
+                         F.struct(F.lit(name).alias("figure"), F.col("figures")[figure].alias("value")))
+                  for name, (section, figure, metric) in FIGURES.items()]
+    return report.select(F.coalesce(*of_section).alias("f"), "arm", "campaign", "query").select(
+        "f.figure", "arm", "campaign", "query", "f.value")
+
+
+def report_raw_log(spark: SparkSession, log: str | list[str], output: str) -> DataFrame:
+    """The whole job from the site log's JSON lines to the report's figures, written as JSON to ``output`` and read back.
+
+    A malformed line stops the job. The log is parsed once and kept as a table for all figures.
+    """
+    events = materialize(read_events(spark, log), "site-log")
+    write_report(single_figures(web_log_report(events)), output)
+    return spark.read.schema(FIGURE_SCHEMA).json(output)

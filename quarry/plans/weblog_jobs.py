@@ -13,7 +13,10 @@ from quarry.operators import bots as B
 from quarry.operators import experiments as X
 from quarry.operators import funnel as U
 from quarry.operators import traffic as T
+from quarry.operators import user_metrics as M
+from quarry.operators.attribution import campaign_attribution as attribute_orders
 from quarry.plans import web_log_report as R
+from quarry.session import materialize
 from quarry.sources.tables import read_table
 from quarry.sources.weblog import clean_events
 
@@ -146,3 +149,11 @@ def days_for_confidence(spark: SparkSession, folder: str) -> DataFrame:
 
 def web_log_report(spark: SparkSession, folder: str) -> DataFrame:
     return R.web_log_report(_weblog(spark, folder))
+
+
+def campaign_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return attribute_orders(_weblog(spark, folder))
+
+
+def experiment_metric_tests(spark: SparkSession, folder: str) -> DataFrame:
+    return M.arm_metric_tests(materialize(M.user_measures(*_with_bots(spark, folder)), "user-measures"))
