@@ -20,6 +20,13 @@ from quarry.operators.joins import BROADCAST_ROW_LIMIT, sized_broadcast
 from quarry.session import materialize
 
 
+def first_events(events: DataFrame) -> DataFrame:
+    """The two earliest distinct (tstamp, trimmed action) events of every uid, with their ``position``."""
+    ev = events.select("uid", "tstamp", trimmed("action").alias("action")).distinct()
+    order = Window.partitionBy("uid").orderBy("tstamp", "action")
+    return ev.withColumn("position", F.dense_rank().over(order)).where(F.col("position") <= 2)
+
+
 def detect_bots(events: DataFrame, first: str = "landed", second: str = "adclick",
                 max_gap: float = 11, wrap_days: bool = False) -> DataFrame:
     """One row per bot uid.
@@ -28,10 +35,7 @@ def detect_bots(events: DataFrame, first: str = "landed", second: str = "adclick
     time, then by action bytes. ``wrap_days=True`` measures the gap modulo one
     day, as a time-of-day difference would.
     """
-    ev = events.select("uid", "tstamp", trimmed("action").alias("action")).distinct()
-    order = Window.partitionBy("uid").orderBy("tstamp", "action")
-    firsts = (ev.withColumn("position", F.dense_rank().over(order))
-              .where(F.col("position") <= 2))
+    firsts = first_events(events)
     pairs = firsts.groupBy("uid").agg(
         F.min(F.when(F.col("position") == 1, F.struct("tstamp", "action"))).alias("e1"),
         F.min(F.when(F.col("position") == 2, F.struct("tstamp", "action"))).alias("e2"),

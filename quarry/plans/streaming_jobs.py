@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.session import materialize
+from quarry.operators.bots import bot_set
 from quarry.sources.weblog import WEBLOG_SCHEMA
 from quarry.streaming import actions, bots, conversions
 from quarry.streaming.runner import event_stream, latest, publish_changes, run_to_end, stream_folders
@@ -20,17 +20,17 @@ def weblog_files(folder: str) -> str:
     return f"{folder.rstrip('/')}/weblog*.parquet"
 
 
-def _run(spark: SparkSession, updates: DataFrame, name: str, keys: list[str], out: str | None) -> DataFrame:
+def _run(spark: SparkSession, updates: DataFrame, name: str, keys: list[str], out: str | None,
+         **options) -> DataFrame:
     out, checkpoint = stream_folders(spark, name, out)
-    run_to_end(publish_changes(updates, out, checkpoint, name))
+    run_to_end(publish_changes(updates, out, checkpoint, name, **options))
     return latest(spark, out, keys)
 
 
 def streaming_bot_detection(spark: SparkSession, folder: str, out: str | None = None,
                             files_per_trigger: int | None = None) -> DataFrame:
     events = event_stream(spark, weblog_files(folder), WEBLOG_SCHEMA, files_per_trigger)
-    statuses = _run(spark, bots.bot_status_updates(events), "bot-status", ["uid"], out)
-    return materialize(bots.current_bots(statuses), "current-bots")
+    return bot_set(_run(spark, events.select(*bots.EVENT), "first-events", bots.EVENT, out, reduce=bots.earliest))
 
 
 def streaming_action_counts(spark: SparkSession, folder: str, out: str | None = None,

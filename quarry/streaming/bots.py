@@ -1,64 +1,21 @@
 """The bot set, maintained while events stream in.
 
-Whether a user is a bot depends only on the user's two earliest distinct
-(tstamp, action) events, so the state per user is just those two events.
-Each batch merges the user's new events into them; a late earlier event can
-therefore grant or withdraw bot status, and repeated rows change nothing.
-The user's rows of a batch reach the state function in Arrow chunks and are
-reduced chunk by chunk, so a very active user never sits in memory whole.
+Whether a user is a bot depends only on the user's two earliest distinct events, and
+the two earliest of a log are among the two earliest of its parts. So each micro-batch
+adds at most two events per user to a log of first events, and the bot rule runs on
+that small log. A late earlier event can grant or withdraw bot status, and repeated
+rows or batches change nothing.
 """
 
 from __future__ import annotations
 
-import datetime
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from quarry.functions.text import trimmed
-
-STATE_SCHEMA = "t1 bigint, a1 string, t2 bigint, a2 string, is_bot boolean"
-OUTPUT_SCHEMA = "uid bigint, is_bot boolean"
-
-
-def bot_rule(first: str = "landed", second: str = "adclick", max_gap_seconds: float = 11):
-    """The state function: keep the two earliest events and report changes of the user's status.
-
-    A row is emitted only when the status differs from the last one reported
-    (a new user counts as not a bot), so the change log holds bots and
-    reversals rather than every user.
-    """
-    max_gap_us = int(max_gap_seconds * 1_000_000)
-
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        best, was_bot = [], False
-        if state.exists:
-            t1, a1, t2, a2, was_bot = state.get
-            best = [(t1, a1)] + ([(t2, a2)] if t2 is not None else [])
-        for chunk in chunks:
-            best = sorted(set(best).union(zip(chunk["t"].tolist(), chunk["action"].tolist())))[:2]
-        is_bot = (len(best) == 2 and best[0][1] == first and best[1][1] == second
-                  and best[1][0] - best[0][0] <= max_gap_us)
-        padded = best + [(None, None)] * (2 - len(best))
-        state.update((padded[0][0], padded[0][1], padded[1][0], padded[1][1], is_bot))
-        if is_bot != was_bot:
-            yield pd.DataFrame({"uid": [key[0]], "is_bot": [is_bot]})
-
-    return update
 
+from quarry.operators.bots import first_events
 
-def bot_status_updates(events: DataFrame, **rule) -> DataFrame:
-    """Stream of (uid, is_bot) for every user whose status a micro-batch changed."""
-    epoch = F.lit(datetime.datetime(1970, 1, 1)).cast("timestamp_ntz")
-    ev = events.select("uid", F.timestamp_diff("MICROSECOND", epoch, F.col("tstamp")).alias("t"),
-                       trimmed("action").alias("action"))
-    return ev.groupBy("uid").applyInPandasWithState(
-        bot_rule(**rule), OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+EVENT = ["uid", "tstamp", "action"]
 
 
-def current_bots(statuses: DataFrame) -> DataFrame:
-    """The bot uids among the latest statuses."""
-    return statuses.where(F.col("is_bot")).select("uid")
+def earliest(events: DataFrame) -> DataFrame:
+    """The events of a micro-batch, or of the log itself, that the bot rule may need."""
+    return first_events(events).select(*EVENT)

@@ -1,6 +1,6 @@
 """Reading events as a stream and publishing each micro-batch's changes.
 
-Every stateful stream here runs in update mode: a micro-batch emits the rows
+Every stream here runs in update mode: a micro-batch emits the rows
 whose value changed. The sink writes those rows to a change log folder named
 by the batch id and a fresh attempt id. A batch that runs again after a
 restart starts from the same input and state, so every attempt holds the
@@ -11,6 +11,7 @@ which no repeated attempt changes, and nothing is ever overwritten.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +34,12 @@ def event_stream(spark: SparkSession, source: str, schema: StructType, files_per
     return reader.load(source)
 
 
-def publish_changes(updates: DataFrame, out: str, checkpoint: str, name: str) -> StreamingQuery:
-    """Start writing each micro-batch's updated rows to ``<out>/changes/batch=<id>/attempt=<uuid>``."""
+def publish_changes(updates: DataFrame, out: str, checkpoint: str, name: str,
+                    reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch) -> StreamingQuery:
+    """Start writing each micro-batch's updated rows, after ``reduce``, to ``<out>/changes/batch=<id>/attempt=<uuid>``."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{out}/changes/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
+        reduce(batch).write.parquet(f"{out}/changes/{BATCH}={batch_id}/{ATTEMPT}={uuid.uuid4().hex}")
 
     return (updates.writeStream.queryName(name).outputMode("update")
             .option("checkpointLocation", checkpoint)
@@ -73,21 +75,23 @@ def latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     rows = changes.select(*keys, *values, BATCH)
     if snapshot is not None:
         rows = rows.unionByName(snapshot.select(*keys, *values, F.lit(upto).alias(BATCH)))
+    if not values:
+        return rows.select(*keys).distinct()
     newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("v"))
     return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
-def compact(spark: SparkSession, out: str, keys: list[str]) -> int:
+def compact(spark: SparkSession, out: str, keys: list[str],
+            reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
     """Write the latest row of every key as a snapshot covering all batches so far; returns that batch.
 
-    Nothing is removed: later reads start from the snapshot and skip the
+    ``reduce`` may drop rows that the published result no longer needs. Nothing is removed: later reads start from the snapshot and skip the
     batches it covers.
     """
     upto = spark.read.parquet(f"{out}/changes").agg(F.max(BATCH)).first()[0]
     if upto is None:
         return -1
-    current = latest(spark, out, keys)
-    current.write.parquet(f"{out}/snapshots/{UPTO}={int(upto)}/id={uuid.uuid4().hex}")
+    reduce(latest(spark, out, keys)).write.parquet(f"{out}/snapshots/{UPTO}={int(upto)}/id={uuid.uuid4().hex}")
     return int(upto)
 
 

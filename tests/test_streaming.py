@@ -120,3 +120,16 @@ def test_compacted_log_reads_the_same(spark, odd_dir, fresh):
         pq.write_table(part, os.path.join(src, f"weblog-{i:03d}.parquet"))
     got = SJ.streaming_action_counts(spark, src, out=out, files_per_trigger=1)
     assert _rows(got) == _rows(actions.hourly_action_counts(_batch_of(spark, src)))
+
+
+def test_first_events_compact_to_two_per_user(spark, odd_dir, fresh):
+    from quarry.streaming import bots
+    from quarry.streaming.runner import compact, latest
+
+    src, out = f"{fresh}/in", f"{fresh}/bots"
+    _write_files(src, _split(pq.read_table(f"{odd_dir}/weblog.parquet").cast(ARROW_SCHEMA), 4))
+    before = _rows(SJ.streaming_bot_detection(spark, src, out=out, files_per_trigger=1))
+    compact(spark, out, bots.EVENT, bots.earliest)
+    firsts = latest(spark, out, bots.EVENT)
+    assert firsts.groupBy("uid").count().agg({"count": "max"}).first()[0] <= 2
+    assert _rows(B.detect_bots(firsts)) == before
