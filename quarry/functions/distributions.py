@@ -10,52 +10,54 @@ The tails are computed directly (not as 1 - cdf) so that values as small as
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_STEPS = 10_000
+# Relative change at which a sum or fraction counts as settled, and the most levels a fraction may need.
+SETTLED = 1e-15
+DEEPEST = 1 << 22
 
 
-def _gamma_series(a: float, x: float) -> float:
-    """Lower regularized incomplete gamma P(a, x) by its power series (x < a + 1)."""
-    term = 1.0 / a
+def continued_fraction(level: Callable[[int], tuple[float, float]]) -> float:
+    """a1 / (b1 + a2 / (b2 + …)) with ``level(i)`` = (ai, bi), worked out from the innermost level.
+
+    The depth doubles until two results agree; a fraction that never settles is an error.
+    """
+    depth, before = 16, math.nan
+    while depth <= DEEPEST:
+        value = 0.0
+        for i in range(depth, 0, -1):
+            a, b = level(i)
+            value = a / (b + value)
+        if abs(value - before) <= 4 * SETTLED * abs(value):
+            return value
+        depth, before = 2 * depth, value
+    raise ArithmeticError("the continued fraction does not settle")
+
+
+def _gamma_density(a: float, x: float) -> float:
+    return math.exp(a * math.log(x) - x - math.lgamma(a))
+
+
+def _gamma_below(a: float, x: float) -> float:
+    """P(a, x) as density · Σ xⁿ / (a·(a + 1)·…·(a + n)); terms shrink from the start where x < a + 1."""
+    n, term = 0, 1.0 / a
     total = term
-    denom = a
-    for _ in range(_MAX_STEPS):
-        denom += 1.0
-        term *= x / denom
+    while term > SETTLED * total:
+        n += 1
+        term *= x / (a + n)
         total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _gamma_fraction(a: float, x: float) -> float:
-    """Upper regularized incomplete gamma Q(a, x) by a continued fraction (x >= a + 1)."""
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_STEPS):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        if abs(d) < _TINY:
-            d = _TINY
-        c = b + an / c
-        if abs(c) < _TINY:
-            c = _TINY
-        d = 1.0 / d
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
+    return _gamma_density(a, x) * total
+
+
+def _gamma_above(a: float, x: float) -> float:
+    """Q(a, x) as density / (x + 1 − a − 1·(1 − a) / (x + 3 − a − 2·(2 − a) / …))."""
+    return _gamma_density(a, x) * continued_fraction(
+        lambda i: (1.0 if i == 1 else (i - 1) * (a - i + 1), x - a + 2 * i - 1))
 
 
 def gamma_upper(a: float, x: float) -> float:
@@ -63,8 +65,8 @@ def gamma_upper(a: float, x: float) -> float:
     if x <= 0.0:
         return 1.0
     if x < a + 1.0:
-        return max(0.0, 1.0 - _gamma_series(a, x))
-    return _gamma_fraction(a, x)
+        return max(0.0, 1.0 - _gamma_below(a, x))
+    return _gamma_above(a, x)
 
 
 def chi2_sf(x: float, dof: float) -> float:
@@ -82,33 +84,15 @@ def normal_sf(z: float) -> float:
 
 
 def _beta_fraction(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    if abs(d) < _TINY:
-        d = _TINY
-    d = 1.0 / d
-    h = d
-    for m in range(1, _MAX_STEPS):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        step = d * c
-        h *= step
-        if abs(step - 1.0) < _EPS:
-            break
-    return h
+    """1 / (1 + d1 / (1 + d2 / …)), the factor of the incomplete beta function beside its leading power."""
+    def level(i: int) -> tuple[float, float]:
+        m, odd = divmod(i - 1, 2)
+        if i == 1:
+            return 1.0, 1.0
+        if odd:  # d1, d3, …
+            return -(a + m) * (a + b + m) * x / ((a + 2 * m) * (a + 2 * m + 1)), 1.0
+        return m * (b - m) * x / ((a + 2 * m - 1) * (a + 2 * m)), 1.0
+    return continued_fraction(level)
 
 
 def beta_regularized(a: float, b: float, x: float) -> float:

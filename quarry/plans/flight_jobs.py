@@ -9,7 +9,7 @@ from quarry.operators import models as M
 from quarry.operators.factors import mix_shift, outcome_factors
 from quarry.plans import delay_backtest
 from quarry.plans.flight_ranking import FlightModelRun
-from quarry.session import scratch_path
+from quarry.session import materialize, scratch_path
 from quarry.sources.flights import union_flights
 from quarry.sources.sinks import write_lines
 from quarry.sources.tables import read_table
@@ -52,7 +52,7 @@ def flight_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_vectors(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Feature lines per flight, also written as text with one folder per origin and kind."""
-    lines = FL.training_vectors(FL.flight_features(_both(spark, folder)))
+    lines = materialize(FL.training_vectors(FL.flight_features(_both(spark, folder))), "vector-lines")
     write_lines(lines, output or scratch_path(spark, "training-vectors"), partition_by=["origin", "kind"])
     return lines
 

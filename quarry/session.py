@@ -132,9 +132,3 @@ def bucketed(df: DataFrame, name: str, *keys: str, buckets: int | None = None) -
         yield table_df
     finally:
         drop_table(df.sparkSession, table)
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into ``spark.checkpoint.dir`` (never a local one)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -6,8 +6,10 @@ import datetime
 
 import pytest
 
+from quarry.plans import flight_jobs
 from quarry.sources.edges import read_edges
 from quarry.sources.flights import FLIGHT_COLUMNS, read_flights
+from quarry.sources.sinks import write_partitioned, write_report
 from quarry.sources.weblog import load_weblog, read_events
 
 EVENT = '{"uid": %s, "visit_id": "v", "tstamp": "2026-03-02 10:00:00", "action": " landed", "query": "q", "experiments": [1, 3]}'
@@ -40,3 +42,17 @@ def test_short_flight_line_stops_the_job(spark, tmp_path):
 def test_malformed_edge_stops_the_job(spark, tmp_path):
     with pytest.raises(Exception, match="MALFORMED|FAILFAST"):
         read_edges(spark, _write(tmp_path, "1,2", "3,x")).select("src").collect()
+
+
+def test_training_vectors_lie_in_folders_of_origin_and_kind(spark, small_dir, tmp_path):
+    lines = flight_jobs.training_vectors(spark, small_dir, f"{tmp_path}/vectors")
+    written = spark.read.text(f"{tmp_path}/vectors").select("origin", "kind", "value")
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, lines.select("origin", "kind", "line").collect()))
+
+
+def test_partitioned_tables_and_reports_read_back(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1, "x"), ("a", 2, "y"), ("b", 3, None)], "k string, n long, v string")
+    write_partitioned(rows, f"{tmp_path}/parts", ["k"])
+    write_report(rows, f"{tmp_path}/report")
+    for back in (spark.read.parquet(f"{tmp_path}/parts"), spark.read.schema(rows.schema).json(f"{tmp_path}/report")):
+        assert sorted(map(str, back.select("k", "n", "v").collect())) == sorted(map(str, rows.collect()))
