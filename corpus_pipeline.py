@@ -7,6 +7,7 @@ sequences of tokens.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,27 +20,61 @@ from quarry.llm.simhash import near_duplicates
 from quarry.session import materialize
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without those of the rejected ids; written first, so that the join knows how many there are."""
-    ids = materialize(rejected.select(F.col("doc_id").alias("rejected_id")).distinct(), "rejected")
-    return docs.join(ids, docs["doc_id"] == ids["rejected_id"], "left_anti")
+# A row's number is its file's number and, in the lower bits, its place in the file.
+_PLACE_BITS = 40
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each ``row``, the same in every scan.
+
+    Ids may be missing or repeated, so stages judge and reject rows by this number.
+    Rows that are not read from files are written first.
+    """
+    place = [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place")]
+    try:
+        located = docs.select("*", *place)
+    except AnalysisException:
+        located = materialize(docs, "documents").select("*", *place)
+    files = sorted(r["file"] for r in located.select("file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "file_number long, file string")
+    row = F.shiftleft("file_number", _PLACE_BITS) + F.col("place")
+    return located.join(F.broadcast(numbers), "file").select(*docs.columns, row.alias("row"))
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    """The texts of numbered rows, with the number as ``doc_id``."""
+    return rows.select(F.col("row").alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """``rows`` without those whose number is a rejected ``doc_id``; written first, so that the join knows how many there are."""
+    numbers = materialize(rejected.select(F.col("doc_id").alias("rejected_row")), "rejected")
+    return rows.join(numbers, rows["row"] == numbers["rejected_row"], "left_anti").drop("row")
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: those without a letter."""
-    found = identify_languages(docs, train_language_model(docs))
-    return _without(docs, found.where("lang_pred = 'und' AND NOT has_letters"))
+    rows = _numbered(docs)
+    found = identify_languages(_texts(rows), train_language_model(docs))
+    return _without(rows, found.where("lang_pred = 'und' AND NOT has_letters"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return _without(docs, near_duplicates(docs, shingle=3, radius=3).where("doc_id <> component_id"))
+    """Keep one row of each group of near copies: the first of those with the smallest id; missing ids come last."""
+    rows = _numbered(docs)
+    groups = near_duplicates(_texts(rows), shingle=3, radius=3).select("doc_id", "component_id")
+    ids = rows.select(F.col("row").alias("doc_id"), F.col("doc_id").alias("id"))
+    groups = materialize(groups.join(ids, "doc_id"), "near-copies")
+    first = F.min(F.struct(F.col("id").isNull(), "id", "doc_id"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first.doc_id")
+    return _without(rows, groups.join(kept, "doc_id", "left_anti"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold ten consecutive words of a benchmark item."""
-    found = find_benchmark_text(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return _without(docs, found.where(F.size("hits") > 0))
+    rows = _numbered(docs)
+    found = find_benchmark_text(_texts(rows), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(rows, found.where(F.size("hits") > 0))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import inspect
 import os
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quarry.llm import queries
@@ -30,6 +32,30 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sorted(r.doc_id for r in packed) == [1, 5, 7] and len({r.sequence_id for r in packed}) == 1
 
 
+def test_stages_judge_rows_not_ids(spark, tmp_path):
+    """Missing ids, repeated rows and different texts under one id."""
+    passage = "one two three four five six seven eight nine ten eleven"
+    word = lambda i: " ".join(f"w{i}x{j}" for j in range(60))
+    rows = [(None, word(1)), (2, word(2)), (2, word(2)), (1, word(1)), (1, word(1)),  # copies
+            (None, "123 456"), (None, word(3) + " " + passage), (None, word(4)), (None, word(4)),
+            (5, word(5)), (5, word(6) + " " + passage), (5, "78 9"), (5, word(7))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
+        {"lang": F.lit("en"), "source": F.lit("s"), "n_chars": F.length("text").cast("long")})
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    state, left = spark.read.parquet(f"{tmp_path}/documents.parquet"), Counter(rows)
+    for at, (stage, gone) in enumerate([
+            (corpus_pipeline.keep_languages, [(None, "123 456"), (5, "78 9")]),
+            (corpus_pipeline.drop_near_copies, [(None, word(1)), (1, word(1)), (2, word(2)), (None, word(4))]),
+            (corpus_pipeline.drop_benchmark_text, [(None, word(3) + " " + passage), (5, word(6) + " " + passage)])]):
+        stage(spark, state, str(tmp_path)).write.parquet(f"{tmp_path}/{at}")
+        state = spark.read.parquet(f"{tmp_path}/{at}")
+        left -= Counter(gone)
+        assert Counter((r.doc_id, r.text) for r in state.collect()) == left
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert Counter(r.doc_id for r in packed) == Counter([1, 2, None, 5, 5])
+
+
 JOBS = [f for n, f in inspect.getmembers(queries, inspect.isfunction)
         if f.__module__ == queries.__name__ and list(inspect.signature(f).parameters) == ["spark", "folder"]]
 
