@@ -1,8 +1,8 @@
 """Tokenised documents packed into as few sequences of a fixed length as the search finds.
 
 Packing runs per group of pieces by bin completion: around the longest piece left,
-the fillings that no other filling dominates are tried, tightest first; a branch
-ends once its waste rules out beating the best packing known, which starts as
+the fillings that no other filling dominates are tried, first those made greedily, then
+all others, each tightest first; a branch ends once its waste rules out beating the best packing known, which starts as
 best-fit decreasing.
 """
 
@@ -79,7 +79,7 @@ def _complete(sizes: int, left: dict[int, int], used: list[int], room: int) -> l
 
 
 def fillings(sizes: int, left: dict[int, int], room: int) -> list[list[int]]:
-    """Undominated ways to fill ``room``, tightest first.
+    """Greedy ways to fill ``room``, one per leading piece, tightest first.
 
     A single piece that fits exactly dominates all others. A filling that
     begins with a smaller piece is kept only if it holds more than the largest single piece.
@@ -97,6 +97,54 @@ def fillings(sizes: int, left: dict[int, int], room: int) -> list[list[int]]:
     return sorted(found, key=sum, reverse=True)
 
 
+def dominated(filling: list[int], others: int, spare: int) -> bool:
+    """Whether one of the ``others`` (a bit set of sizes) can take the place of some pieces that are no longer together.
+
+    ``spare`` is the room that the filling leaves. A piece that merely fits beside it counts too.
+    """
+    single = several = 0  # sums of one piece, and of more
+    for size in filling:
+        several |= (several | single) << size
+        single |= 1 << size
+    longer, width = (1 | single | several) << 1 if spare else 0, 1
+    while width < spare:
+        step = min(width, spare - width)
+        longer |= longer << step
+        width += step
+    return bool((several | longer) & others)
+
+
+def all_fillings(left: dict[int, int], room: int, waste: int) -> Iterator[list[int]]:
+    """Every way to fill ``room`` but for at most ``waste``, tightest first; an empty list stands for a dominated one."""
+    count = {size: min(n, room // size) for size, n in sorted(left.items(), reverse=True) if n and size <= room}
+    order, reach = list(count), [1]  # sums that the sizes from each place on can make
+    for size in reversed(order):
+        sums = reach[-1]
+        for _ in range(count[size]):
+            sums |= reach[-1] | sums << size
+        reach.append(sums & ((2 << room) - 1))
+    reach.reverse()
+    spent = {size for size in order if left[size] == count[size]}
+    sizes = sum(1 << size for size in order)
+
+    def exactly(total: int, at: int) -> Iterator[list[int]]:
+        if not total:
+            yield []
+        while total and reach[at] >> total & 1:
+            size, at = order[at], at + 1
+            for n in range(min(count[size], total // size), 0, -1):
+                if reach[at] >> (total - n * size) & 1:
+                    yield from ([size] * n + rest for rest in exactly(total - n * size, at))
+
+    def search() -> Iterator[list[int]]:
+        for total in range(room, max(0, room - waste - 1), -1):
+            for filling in exactly(total, 0):
+                used = sum(1 << size for size in set(filling) & spent if filling.count(size) == count[size])
+                yield [] if dominated(filling, sizes & ~used, room - total) else filling
+
+    return search()
+
+
 def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     """Best-fit decreasing: each piece goes where it leaves least room."""
     bins, by_room, rooms = [], defaultdict(list), 0
@@ -144,6 +192,20 @@ def pack(lengths: list[int], capacity: int, branches: int = SEARCH_BRANCHES) ->
             left[s] -= sign
             sizes = sizes | 1 << s if left[s] else sizes & ~(1 << s)
 
+    def completions(waste):
+        longest = _largest(sizes, capacity)
+        room = capacity - longest
+        take([longest], 1)
+        greedy = fillings(sizes, left, room)
+        take([longest], -1)
+        yield from ([longest, *f] for f in greedy)
+        if greedy[0] and greedy[0] != [room]:
+            # All pieces tried since are back by now.
+            take([longest], 1)
+            others = all_fillings(left, room, waste)
+            take([longest], -1)
+            yield from ([longest, *f] if f else f for f in others if f not in greedy)
+
     chosen, waste, open_levels = [], [0], []
     while True:
         spare = (len(best) - 1) * capacity - total  # waste that a better packing may have
@@ -153,27 +215,22 @@ def pack(lengths: list[int], capacity: int, branches: int = SEARCH_BRANCHES) ->
             best = [list(f) for f in chosen]
             continue
         if sizes and waste[-1] <= spare:
-            longest = _largest(sizes, capacity)
-            take([longest], 1)
-            ways = [[longest, *f] for f in fillings(sizes, left, capacity - longest)]
-            take([longest], -1)
-            open_levels.append(iter(ways))
+            open_levels.append(completions(spare - waste[-1]))
         # Next filling of the deepest level that has one left.
         while open_levels:
             if len(chosen) == len(open_levels):
                 take(chosen.pop(), -1)
                 waste.pop()
             way = next(open_levels[-1], None)
-            if way is not None:
+            if way:
                 take(way, 1)
                 chosen.append(way)
                 waste.append(waste[-1] + capacity - sum(way))
                 if waste[-1] <= spare:
                     break
-                branches -= 1
-            else:
+            elif way is None:
                 open_levels.pop()
-                branches -= 1
+            branches -= 1
             if branches < 0:
                 return best
         if not open_levels:

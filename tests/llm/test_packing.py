@@ -46,6 +46,10 @@ def test_small_cases_are_optimal():
         assert len(pack(lengths, 10)) == fewest(lengths, 10)
 
 
+def test_fillings_may_skip_the_largest_piece_that_fits():
+    assert sorted(pack([15, 13, 10, 7, 7, 4, 4], 30)) == [[13, 10, 7], [15, 7, 4, 4]]
+
+
 def test_large_group_is_close_to_the_bound():
     rng = random.Random(1)
     for most in (2048, 1200, 500):
