@@ -21,16 +21,47 @@ from quarry.llm.hashing import plain_words
 # Phrases whose places are always reported, with their labels.
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 
+# Curved quotation marks are part of a word.
+_AS_IS = ("as is", "“as is”")
+
+_MIT = (
+    "permission is hereby granted free of charge to any person obtaining a copy of this software "
+    "[[and associated documentation files <<3>>]] to deal in <<1>> software without restriction "
+    "including without limitation the rights to use copy modify merge publish distribute sublicense and or sell "
+    "copies of the software and to permit persons to whom the software is furnished to do so subject to the following "
+    "conditions the above copyright notice and this permission notice [[including the next paragraph]] shall be "
+    "included in all copies or substantial portions of the software "
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the "
+    "warranties of merchantability fitness for a particular purpose and noninfringement in no event shall <<12>> be "
+    "liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from "
+    "out of or in connection with the software or the use or other dealings in the software")
+
+_BSD = (
+    "redistribution and use in source and binary forms with or without modification are permitted [[<<6>>]] provided "
+    "that the following conditions are met "
+    "[[1]] redistributions of source code must retain the above copyright notice this list of conditions and the "
+    "following disclaimer "
+    "[[2]] redistributions in binary form must reproduce the above copyright notice this list of conditions and the "
+    "following disclaimer in the documentation and or other materials provided with the distribution "
+    "[[[[3]] all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement this product includes software developed by <<20>>]] "
+    "[[[[3]] [[4]] neither the name of <<12>> nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission]] "
+    "this software is provided by <<12>> as is and any express or implied warranties including but not limited to the "
+    "implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall "
+    "<<12>> be liable for any direct indirect incidental special exemplary or consequential damages including but not "
+    "limited to procurement of substitute goods or services loss of use data or profits or business interruption "
+    "however caused and on any theory of liability whether in contract strict liability or tort including negligence "
+    "or otherwise arising in any way out of the use of this software even if advised of the possibility of such damage")
+
 # Notices with their labels; each begins with mandatory words.
 TEMPLATES = [
     ("apache-2.0", "licensed under the apache license [[version]] 2 0"),
     ("gpl-2.0", "gnu general public license [[as published by the free software foundation either]] version 2"),
     ("gpl-3.0", "gnu general public license [[as published by the free software foundation either]] version 3"),
     ("mit", "released under the [[terms of the]] mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software "
-            "[[and associated documentation files <<3>>]] to deal in <<1>> software without restriction"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
-            "[[<<6>>]] provided that the following conditions are met"),
+    *(("mit", _MIT.replace("as is", quoted)) for quoted in _AS_IS),
+    *(("bsd", _BSD.replace("as is", quoted)) for quoted in _AS_IS),
     ("cc-by-4.0", "licensed under [[a]] [[creative commons]] cc by 4 0"),
     ("cc-by-nc-4.0", "licensed under [[a]] [[creative commons]] cc by nc 4 0"),
     ("cc-by-sa-4.0", "licensed under [[a]] [[creative commons]] cc by sa 4 0"),

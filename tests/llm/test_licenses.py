@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quarry.llm.hashing import plain_words
-from quarry.llm.licenses import compile_template, scan_licenses
+from quarry.llm.licenses import TEMPLATES, compile_template, scan_licenses
 
 
 def accepts(template, text):
@@ -25,6 +25,45 @@ def test_longest_passage_wins():
     assert compile_template("x", "version 2 [[or later]]").match([b"version", b"2", b"or", b"later"], 0) == 4
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+"""
+BSD = f"""Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+{CLAUSE}THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+
+def test_licences_match_only_with_all_their_conditions():
+    """Changed conditions are made up for the test."""
+    labels = lambda text: {label for label, template in TEMPLATES if accepts(template, text)}
+    begins = lambda text: any(compile_template(*t).match(plain_words(text.encode()), 0) for t in TEMPLATES)
+    assert labels(MIT) == labels(MIT.replace('"AS IS"', "“AS IS”").replace("THE AUTHORS OR\nCOPYRIGHT HOLDERS", "ANN LEE")) == {"mit"}
+    assert labels(BSD) == labels(BSD.replace(CLAUSE, "")) == {"bsd"}
+    for text in (MIT.replace("shall be included", "may be included"), MIT.replace("conditions:", "conditions: no resale."),
+                 MIT[:300], BSD.replace("must retain", "may drop"), BSD.replace("2. Redis", "Pay first. 2. Redis"), BSD[:150]):
+        assert not begins(text)
+
+
 @pytest.mark.parametrize("bad", ["[[a]] b", "a [[b", "<<2>> a"])
 def test_template_without_opening(bad):
     with pytest.raises(ValueError):
