@@ -7,15 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.conversations import repair_conversations
 from quarry.llm.decontamination import find_benchmark_text
 from quarry.llm.language import identify_languages, train_language_model
 from quarry.llm.licenses import scan_licenses
 from quarry.llm.nearest import nearest_vectors
 from quarry.llm.packing import pack_documents
+from quarry.llm.periodic_runs import collapse_runs
 from quarry.llm.personal_data import find_personal_data
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.substring_dedup import remove_repeated_passages
 from quarry.llm.token_counts import count_tokens
+from quarry.llm.toxicity import score_toxicity, train_toxicity_model
 from quarry.llm.warc import archive_round_trip
 
 
@@ -98,3 +101,31 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Pages as read back from the web archives they were written to."""
     return archive_round_trip(read_table(spark, folder, "pages"))
+
+
+def repeating_runs(docs: DataFrame) -> DataFrame:
+    """Runs of each document, the one with the most periods, and digests of all runs and of the words left without repeats."""
+    found = collapse_runs(docs)
+    # Of equal quotients the smallest start wins, then the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"] / r["period"], -r["start"], -r["period"], r["length"].alias("length"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("best.col2")).alias("start"), "best.length",
+        (-F.col("best.col3")).alias("period"), F.expr("1000 * best.length div -best.col3").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("kept_text", 256).alias("collapsed_sha256"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of each of ``conversations``, with a digest of the repaired turns."""
+    lines = F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return repair_conversations(turns, conversations).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.sha2(F.array_join(lines, "\n"), 256).alias("repaired_sha256"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document, learned from the labels of those that are not held out; 0.3 or more counts as toxic."""
+    docs = read_table(spark, folder, "documents")
+    model = train_toxicity_model(docs, read_table(spark, folder, "labels").where(~held_out()))
+    return score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score",
+                                              (F.col("score") >= 0.3).cast("int").alias("predicted"))
