@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -217,3 +218,25 @@ def f_upper_tail(f: Column, dof1: Column, dof2: Column) -> Column:
 
 def kolmogorov_upper_tail(lam: Column) -> Column:
     return F.when(lam.isNotNull(), _kolmogorov_sf_udf(lam.cast("double")))
+
+
+@F.pandas_udf(DoubleType())
+def _determinant_ratio_udf(part: pd.Series, whole: pd.Series) -> pd.Series:
+    def ratio(w, t):
+        if w is None or t is None:
+            return math.nan
+        size = math.isqrt(len(t))
+        w, t = np.reshape(w, (size, size)).astype(float), np.reshape(t, (size, size)).astype(float)
+        spread = np.sqrt(np.diag(t))
+        if not (spread > 0).all():
+            return math.nan
+        scale = np.outer(spread, spread)
+        # Scaled to a correlation matrix; rounding leaves a tiny determinant where all points lie in a plane.
+        below = np.linalg.det(t / scale)
+        return max(0.0, np.linalg.det(w / scale)) / below if below > 1e-12 else math.nan
+    return pd.Series([ratio(w, t) for w, t in zip(part, whole)], dtype=float)
+
+
+def determinant_ratio(part: Column, whole: Column) -> Column:
+    """det ``part`` / det ``whole`` of square matrices given as arrays; null where ``whole`` has no spread in some direction."""
+    return F.nanvl(_determinant_ratio_udf(part, whole), F.lit(None).cast("double"))

@@ -4,9 +4,8 @@ Every test first reduces the rows to small sufficient statistics (counts,
 sums, central moments) per group with partial aggregation before the
 shuffle, and only then applies the formula. Rank tests never sort a group's
 rows: rows are first counted per (group, value), mid-ranks come from running
-sums over those distinct values, and rank sums are counts times mid-ranks.
-A hot group therefore costs one task only as many rows as it has distinct
-values. Tail probabilities are the only Python step, one value per group.
+sums over ranges of those distinct values, and rank sums are counts times
+mid-ranks. A hot group is thus spread over tasks. Tail probabilities are the only Python step, one value per group.
 """
 
 from __future__ import annotations
@@ -20,10 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.arms import arm_a, arm_b
-from quarry.functions.distributions import (chi2_upper_tail, f_upper_tail, kolmogorov_upper_tail,
+from quarry.functions.distributions import (chi2_upper_tail, determinant_ratio, f_upper_tail, kolmogorov_upper_tail,
                                             normal_upper_tail, t_two_sided_tail)
 from quarry.functions.text import digits_value, trimmed
 from quarry.operators.flights import delay_value
+from quarry.operators.ranking import running_totals
 
 # The cells of the experiment table: arm of experiment one, arm of
 # experiment two, and the funnel action.
@@ -235,14 +235,13 @@ def _value_counts(rows: DataFrame, by: Sequence[str], group: Column, value: str)
 def _ranked(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Add each row's mid-rank and tie size t within its key's pooled values.
 
-    The running count up to and including a value (a range frame takes in
-    all rows of equal value) less t gives the values below it. Each window
-    sees the key's distinct (group, value) rows, not its raw rows.
+    The mid-rank is the number of values below, which a running total over ranges of
+    values gives for keys of any size, plus half of t + 1.
     """
-    upto = Window.partitionBy(*by).orderBy("value").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    t = F.sum("c").over(Window.partitionBy(*by, "value"))
-    return counts.withColumn("t", t).withColumn(
-        "midrank", F.sum("c").over(upto) - F.col("t") + (F.col("t") + 1) / 2.0)
+    groups = F.collect_list(F.struct("g", "c")).alias("groups")
+    pooled = running_totals(counts.groupBy(*by, "value").agg(F.sum("c").alias("t"), groups), by, "value", ["t"])
+    return pooled.select(*by, "value", "t", (F.col("before_t") + (F.col("t") + 1) / 2.0).alias("midrank"),
+                         F.explode("groups").alias("of")).select("*", "of.g", "of.c").drop("of")
 
 
 def _tie_sum() -> Column:
@@ -251,10 +250,10 @@ def _tie_sum() -> Column:
     return F.sum(F.col("c") * (t * t - 1))
 
 
-def _tie_factor(n: Column, tie_sum: Column) -> Column:
-    """T = 1 − Σ (t³ − t) / (N³ − N); null for fewer than two values."""
+def _tie_factor(n: Column, tie_sum: Column, largest: Column) -> Column:
+    """T = 1 − Σ (t³ − t) / (N³ − N); exactly 0 if all values are equal (``largest`` tie of N), null for fewer than two."""
     nd = n.cast("double")
-    return F.when(n > 1, F.lit(1.0) - tie_sum / (nd * nd * nd - nd))
+    return F.when(n > 1, F.when(largest == n, F.lit(0.0)).otherwise(F.lit(1.0) - tie_sum / (nd * nd * nd - nd)))
 
 
 def _two_sample_ranks(delays: DataFrame, by: Sequence[str], sample: str | None, value: str) -> DataFrame:
@@ -264,8 +263,8 @@ def _two_sample_ranks(delays: DataFrame, by: Sequence[str], sample: str | None,
         F.sum(F.when(F.col("g") == 1, F.col("c")).otherwise(0)).cast("bigint").alias("n1"),
         F.sum(F.when(F.col("g") == 2, F.col("c")).otherwise(0)).cast("bigint").alias("n2"),
         F.sum(F.when(F.col("g") == 1, F.col("c") * F.col("midrank")).otherwise(0.0)).alias("r1"),
-        F.sum("c").alias("n"), _tie_sum().alias("tie_sum"))
-    return sums.withColumn("tie", _tie_factor(F.col("n"), F.col("tie_sum")))
+        F.sum("c").alias("n"), _tie_sum().alias("tie_sum"), F.max("t").alias("largest"))
+    return sums.withColumn("tie", _tie_factor(F.col("n"), F.col("tie_sum"), F.col("largest")))
 
 
 def mann_whitney(delays: DataFrame, by: Sequence[str] = BY, sample: str | None = None, value: str = "delay") -> DataFrame:
@@ -318,12 +317,12 @@ def kruskal_wallis(delays: DataFrame, by: Sequence[str] = BY, sample: str = "air
     """Per origin, Kruskal–Wallis test of whether delays differ between airlines."""
     ranked = _ranked(_value_counts(delays, by, F.col(sample), value), by)
     per_group = ranked.groupBy(*by, "g").agg(
-        F.sum("c").alias("ni"), F.sum(F.col("c") * F.col("midrank")).alias("ri"), _tie_sum().alias("ties"))
+        F.sum("c").alias("ni"), F.sum(F.col("c") * F.col("midrank")).alias("ri"), _tie_sum().alias("ties"), F.max("t").alias("largest"))
     r = per_group.groupBy(*by).agg(
         F.count(F.lit(1)).alias("groups"), F.sum(F.col("ri") * F.col("ri") / F.col("ni")).alias("s"),
-        F.sum("ni").alias("n"), F.sum("ties").alias("tie_sum"))
+        F.sum("ni").alias("n"), F.sum("ties").alias("tie_sum"), F.max("largest").alias("largest"))
     nn = F.col("n").cast("double")
-    tie = _tie_factor(F.col("n"), F.col("tie_sum"))
+    tie = _tie_factor(F.col("n"), F.col("tie_sum"), F.col("largest"))
     ok = (F.col("groups") >= 2) & (tie != 0)
     h = F.when(ok, (12.0 / (nn * (nn + 1)) * F.col("s") - 3 * (nn + 1)) / tie)
     out = r.select(*by, F.col("groups").cast("bigint"), F.col("n").cast("bigint"), h.alias("h"),
@@ -368,6 +367,82 @@ def friedman_test(delays: DataFrame) -> DataFrame:
     return out.withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.lit(2)))
 
 
+def block_ranks(cells: DataFrame, block: Sequence[str], treatment: str, value: str, by: Sequence[str] = (),
+                treatments: int | None = None) -> DataFrame:
+    """Add ``midrank`` and tie size ``tied`` within each block, keeping only blocks that hold every treatment.
+
+    ``cells`` has one row per block and treatment. A group's treatments are those that occur in it,
+    unless ``treatments`` gives their number.
+    """
+    cells = cells.where(F.col(value).isNotNull())
+    own = Window.partitionBy(*by, *block)
+    equal = Window.partitionBy(*by, *block, value)
+    ranked = cells.withColumns({"held": F.count(F.lit(1)).over(own), "tied": F.count(F.lit(1)).over(equal),
+                                "midrank": F.rank().over(own.orderBy(value)) + (F.count(F.lit(1)).over(equal) - 1) / 2.0})
+    if treatments is not None:
+        return ranked.where(F.col("held") == treatments)
+    wanted = cells.groupBy(*by).agg(F.count_distinct(treatment).alias("__wanted"))
+    if not by:
+        return ranked.where(F.col("held") == wanted.scalar())
+    wanted = wanted.select(*[F.col(c).alias(f"__{c}") for c in by], "__wanted")
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in by])
+    return ranked.join(wanted, same & (F.col("held") == F.col("__wanted")), "left_semi")
+
+
+def friedman_statistic(ranked: DataFrame, treatment: str, by: Sequence[str] = ()) -> DataFrame:
+    """(by, blocks, treatments, statistic, dof, p_value) of the ranks that ``block_ranks`` gives.
+
+    Null for fewer than three treatments or where every block is one tie.
+    """
+    per = ranked.groupBy(*by, treatment).agg(F.count(F.lit(1)).alias("n"), F.sum("midrank").alias("r"),
+                                             _tie_term_sum().alias("ties"))
+    out = per.groupBy(*by).agg(F.max("n").alias("blocks"), F.count(F.lit(1)).alias("treatments"),
+                               F.sum(F.col("r") * F.col("r")).alias("squares"), F.sum("ties").alias("ties"))
+    k, n = F.col("treatments").cast("double"), F.col("blocks").cast("double")
+    most = k * n * (k * k - 1)  # the sum of t³ − t if each block is one tie, a whole number as the sum is
+    ok = (k >= 3) & (F.col("ties") != most)
+    statistic = F.when(ok, (12.0 / (k * n * (k + 1)) * F.col("squares") - 3 * n * (k + 1)) / (1.0 - F.col("ties") / most))
+    out = out.select(*by, "blocks", "treatments", statistic.alias("statistic"), (F.col("treatments") - 1).cast("int").alias("dof"))
+    return out.withColumn("p_value", chi2_upper_tail(F.col("statistic"), F.greatest("dof", F.lit(1))))
+
+
+def _tie_term_sum() -> Column:
+    """Σ (t³ − t) over tie groups, from one row per member: tied² − 1 each."""
+    return F.sum((F.col("tied") * F.col("tied") - 1).cast("double"))
+
+
+def multivariate_test(rows: DataFrame, sample: str, values: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """(by, n, samples, wilks_lambda, f, dof1, dof2, p_value): do the samples differ jointly in ``values``?
+
+    Wilks' lambda is det W / det T of the sums of cross-products within samples and in total;
+    f = (1/lambda − 1) · dof2 / dof1 with dof1 = d·(samples − 1) and dof2 = n − samples − d + 1, exact for two
+    samples. Lambda is null for fewer than two samples or values that lie in a plane, f also without
+    degrees of freedom or spread within samples. Rows with a missing value or sample take no part.
+    """
+    d = len(values)
+    known = reduce(Column.__and__, [F.col(c).isNotNull() for c in (sample, *values)])
+    rows = rows.where(known).select(*by, F.col(sample).alias("__sample"), *[F.col(v).cast("double").alias(f"__v{i}") for i, v in enumerate(values)])
+    products = [F.col(f"__v{i}") for i in range(d)]
+    pairs = [(i, j) for i in range(d) for j in range(d)]
+    # Co-moments of each sample, from numerically stable aggregates; those between samples are added to get the total.
+    per = rows.groupBy(*by, "__sample").agg(
+        F.count(F.lit(1)).alias("m"), F.array(*[F.avg(v) for v in products]).alias("mean"),
+        F.array(*[F.count(F.lit(1)) * F.covar_pop(products[i], products[j]) for i, j in pairs]).alias("w"))
+    weight = F.col("m").cast("double")
+    at = lambda i: F.get("mean", F.lit(i))
+    between = [F.sum(weight) * (F.sum(weight * at(i) * at(j)) / F.sum(weight) - F.sum(weight * at(i)) * F.sum(weight * at(j)) / F.sum(weight) ** 2)
+               for i, j in pairs]
+    out = per.groupBy(*by).agg(F.sum("m").alias("n"), F.count(F.lit(1)).alias("samples"),
+                               F.array(*[F.sum(F.get("w", F.lit(p))) for p in range(d * d)]).alias("w"), F.array(*between).alias("b"))
+    share = F.when(F.col("samples") > 1, determinant_ratio(F.col("w"), F.zip_with("w", "b", lambda w, b: w + b)))
+    out = out.select(*by, "n", "samples", share.alias("wilks_lambda"), (d * (F.col("samples") - 1)).alias("dof1"),
+                     (F.col("n") - F.col("samples") - d + 1).alias("dof2"))
+    ok = (F.col("dof2") > 0) & (F.col("wilks_lambda") > 0)
+    out = out.withColumn("f", F.when(ok, (1.0 / F.col("wilks_lambda") - 1.0) * F.col("dof2") / F.col("dof1")))
+    return out.select(*by, "n", "samples", "wilks_lambda", "f", "dof1", "dof2").withColumn(
+        "p_value", f_upper_tail(F.col("f"), F.greatest("dof1", F.lit(1)).cast("double"), F.greatest("dof2", F.lit(1)).cast("double")))
+
+
 def pooled_t_test(delays: DataFrame, by: Sequence[str] = BY, sample: str | None = None, value: str = "delay") -> DataFrame:
     """Per origin, pooled-variance two-sample t-test of weekday against weekend delays."""
     g = _sample(sample)

@@ -9,6 +9,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from quarry.operators import significance as S
 from quarry.plans import stats_jobs
 
@@ -293,3 +295,45 @@ def test_wilks_is_null_for_points_on_a_line(spark):
     rows = [("AAA", "XY"[i % 2], 0.1 * i, str(3 * i)) for i in range(7)]
     got = S.wilks_lambda(spark.createDataFrame(rows, "origin string, airline string, delay double, taxi_time_in string"))
     assert [r.wilks_lambda for r in got.collect()] == [None]
+
+
+@pytest.mark.parametrize("n", [7, 1_000_003])
+def test_ranks_of_equal_values_give_nulls(spark, n):
+    rows = spark.range(n).select(F.lit("X").alias("origin"), (F.col("id") % 3 % 2 + 1).cast("int").alias("sample"), F.lit(5).alias("delay"))
+    got = S.mann_whitney(rows, sample="sample").first()
+    assert got.n1 + got.n2 == n and got.u is None and got.p_value is None
+    got = S.kruskal_wallis(rows, sample="sample").first()
+    assert (got.groups, got.n, got.h, got.p_value) == (2, n, None, None)
+
+
+def test_ranks_of_many_distinct_values(spark):
+    """Real numbers of one group, cut into ranges, against pandas."""
+    rng = np.random.default_rng(4)
+    values, sample = rng.normal(size=20_000).round(3), rng.integers(1, 3, 20_000)
+    rows = spark.createDataFrame(pd.DataFrame({"origin": None, "sample": sample, "delay": values}), "origin string, sample int, delay double")
+    ranks = pd.Series(values).rank()
+    u1 = ranks[sample == 1].sum() - (n1 := (sample == 1).sum()) * (n1 + 1) / 2
+    assert S.mann_whitney(rows, sample="sample").first().u == min(u1, n1 * (len(values) - n1) - u1)
+
+
+BLOCKS = [(1, 2, 3, 4, 5), (2, 1, 4, 3, 5), (1, 2, 2, 4, 6)]
+
+
+def test_friedman_of_any_treatments(spark):
+    cells = [("g", b, t, float(v)) for b, block in enumerate(BLOCKS) for t, v in enumerate(block)]
+    cells += [("g", 9, 0, 1.0), ("g", 9, 1, None), ("one", 0, 0, 1.0), (None, 0, 0, 1.0), (None, 0, 1, 1.0), (None, 0, 2, 1.0)]
+    ranked = S.block_ranks(spark.createDataFrame(cells, "g string, b int, t int, v double"), ["b"], "t", "v", ["g"])
+    got = {r.g: tuple(r)[1:] for r in S.friedman_statistic(ranked, "t", ["g"]).collect()}
+    assert got["g"] == pytest.approx((3, 5, 10.5084745763, 4, 0.0326804549))
+    assert got["one"][2] is None and got[None][:3] == (1, 3, None)
+
+
+def test_multivariate_test_of_three_columns(spark):
+    earlier, recent = [(1, 2, 3), (2, 1, 5), (4, 3, 3), (3, 5, 4)], [(5, 4, 8), (6, 7, 5), (8, 6, 7)]
+    rows = [("x", s, *v) for s, values in enumerate([earlier, recent]) for v in values] + [("line", s, i, i, i) for s in (0, 1) for i in range(5)]
+    rows += [("x", None, 1, 1, 1), ("x", 0, None, 1, 1), ("single", 0, 1, 2, 3)]
+    got = {r.g: r for r in S.multivariate_test(spark.createDataFrame(rows, "g string, s int, a int, b int, c int"), "s", ["a", "b", "c"], ["g"]).collect()}
+    scatter = lambda x: np.cov(np.array(x, float).T, bias=True) * len(x)
+    share = np.linalg.det(scatter(earlier) + scatter(recent)) / np.linalg.det(scatter(earlier + recent))
+    assert (got["x"].n, got["x"].wilks_lambda, got["x"].f) == (7, pytest.approx(share), pytest.approx(7.4276260316))
+    assert got["line"].wilks_lambda is None and got["single"].f is None
