@@ -222,18 +222,20 @@ def kolmogorov_upper_tail(lam: Column) -> Column:
 
 @F.pandas_udf(DoubleType())
 def _determinant_ratio_udf(part: pd.Series, whole: pd.Series) -> pd.Series:
+    def scaled(values):
+        """Determinant as a correlation matrix, 0 where all points lie in a plane, and the product of the variances."""
+        matrix = np.reshape(values, (math.isqrt(len(values)),) * 2).astype(float)
+        spread = np.sqrt(np.maximum(np.diag(matrix), 0))
+        if not spread.all():
+            return 0.0, 0.0
+        determinant = np.linalg.det(matrix / np.outer(spread, spread))
+        return determinant if determinant > 1e-12 else 0.0, float(np.prod(spread)) ** 2
+
     def ratio(w, t):
         if w is None or t is None:
             return math.nan
-        size = math.isqrt(len(t))
-        w, t = np.reshape(w, (size, size)).astype(float), np.reshape(t, (size, size)).astype(float)
-        spread = np.sqrt(np.diag(t))
-        if not (spread > 0).all():
-            return math.nan
-        scale = np.outer(spread, spread)
-        # Scaled to a correlation matrix; rounding leaves a tiny determinant where all points lie in a plane.
-        below = np.linalg.det(t / scale)
-        return max(0.0, np.linalg.det(w / scale)) / below if below > 1e-12 else math.nan
+        (above, size), (below, whole_size) = scaled(w), scaled(t)
+        return above / below * (size / whole_size) if below else math.nan
     return pd.Series([ratio(w, t) for w, t in zip(part, whole)], dtype=float)
 
 

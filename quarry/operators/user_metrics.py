@@ -44,3 +44,18 @@ def arm_metric_tests(users: DataFrame, pairs=(FIRST_ARMS, SECOND_ARMS)) -> DataF
     joined = every.join(means, keys, "left").join(by_rank, keys, "left").join(by_mean, keys, "left")
     return joined.select(*keys, *[F.coalesce(n, F.lit(0)).alias(n) for n in ("n_a", "n_b")],
                          "mean_a", "mean_b", "u", "u_p_value", "t", "t_p_value")
+
+
+def experiment_users(events: DataFrame, bots: DataFrame) -> DataFrame:
+    """Human users with exactly one arm of each experiment: ``arm_a``, ``arm_b``, and how they came.
+
+    ``weekday`` and ``hour`` are those of a user's first event, ``campaign`` that of the first event
+    with one (of several at once the first by text), null without any.
+    """
+    first_campaign = F.min(F.when(F.col("campaign").isNotNull(), F.struct("tstamp", "campaign")))["campaign"]
+    users = human_events(events, bots).groupBy("uid").agg(
+        F.min("tstamp").alias("start"), first_campaign.alias("campaign"),
+        *[F.bool_or(F.coalesce(has_arm(arm), F.lit(False))).alias(f"arm{arm}") for arm in ALL_ARMS])
+    only = lambda pair: F.when(F.col(f"arm{pair[0]}") != F.col(f"arm{pair[1]}"), F.when(F.col(f"arm{pair[0]}"), pair[0]).otherwise(pair[1]))
+    return users.select(only(FIRST_ARMS).alias("arm_a"), only(SECOND_ARMS).alias("arm_b"), F.weekday("start").alias("weekday"),
+                        F.hour("start").alias("hour"), "campaign").where("arm_a IS NOT NULL AND arm_b IS NOT NULL")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import flights as FL
 from quarry.operators import models as M
 from quarry.operators.joins import sized_broadcast
+from quarry.operators.ranking import roc_auc, running_totals
 from quarry.session import materialize
 from quarry.sources.flights import union_flights
 
@@ -15,8 +16,8 @@ from quarry.sources.flights import union_flights
 MARGIN = 1e-9
 
 
-def monthly_delay_backtest(history: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Per origin and past month with earlier flights: how well a model of the earlier months foresaw it.
+def foreseen_flights(history: DataFrame, schedule: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each past flight's margin under a model of its origin's earlier months, and all past flights.
 
     An origin and the month to foresee are one fold. A flight is a test row of its own month's
     fold and a training row of the folds of all later months, so one training job fits all folds
@@ -38,7 +39,13 @@ def monthly_delay_backtest(history: DataFrame, schedule: DataFrame) -> DataFrame
     models = materialize(M.fit_svms(standardized.where("kind = 'train'")), "backtest-models")
 
     tested = standardized.where("kind = 'test'").join(sized_broadcast(models), "origin")
-    late, foreseen = F.col("label") == 1, M.margin_of() > MARGIN
+    return tested.select("flight_id", "origin", "label", "n_train", M.margin_of().alias("margin")), flights
+
+
+def monthly_delay_backtest(history: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Per origin and past month with earlier flights: how well a model of the earlier months foresaw it."""
+    tested, _ = foreseen_flights(history, schedule)
+    late, foreseen = F.col("label") == 1, F.col("margin") > MARGIN
     counts = tested.groupBy("origin").agg(
         F.max("n_train").alias("n_train"), F.count("*").alias("n_test"), F.count_if(late).alias("late"),
         F.count_if(foreseen).alias("predicted_late"), F.count_if(late & foreseen).alias("hits"))
@@ -50,3 +57,28 @@ def monthly_delay_backtest(history: DataFrame, schedule: DataFrame) -> DataFrame
         fold[1].alias("origin"), F.floor(period / 12).cast("int").alias("year"), (period % 12 + 1).cast("int").alias("month"),
         "n_train", "n_test", "late", "predicted_late", "hits",
         ((F.try_divide("hits", "late") + F.try_divide(passed, on_time)) / 2).alias("auc"))
+
+
+def monthly_ranking_gains(history: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Per past month and tenth of its flights, ranked by foreseen risk over all origins: how many were late.
+
+    Flights of origins without earlier months come last. ``found`` is the share of the month's late
+    flights in this and earlier tenths, ``auc`` how well the whole month was ranked.
+    """
+    tested, flights = foreseen_flights(history, schedule)
+    first = flights.agg(F.min("period")).first()[0]
+    margins = tested.select("flight_id", F.round("margin", 9).alias("margin"))
+    risk = F.coalesce("margin", F.lit(float("-inf")))
+    months = materialize(flights.where(F.col("period") > F.lit(first)).join(margins, "flight_id", "left")
+                         .select("period", "flight_id", "label", risk.alias("risk")), "foreseen-months")
+    order = F.struct((-F.col("risk")).alias("r"), (-F.col("flight_id")).alias("f"))
+    placed = running_totals(months.select("period", "label", order.alias("place"), F.lit(1).alias("one")), ["period"], "place", ["one"])
+    sizes = months.groupBy("period").agg(F.count("*").alias("n"))
+    tenth = F.ceil(10 * (F.col("before_one") + 1) / F.col("n")).cast("int")
+    tenths = placed.join(F.broadcast(sizes), "period").groupBy("period", tenth.alias("tenth")).agg(
+        F.count("*").alias("flights"), F.count_if(F.col("label") == 1).alias("late"))
+    whole = Window.partitionBy("period")
+    found = F.try_divide(F.sum("late").over(whole.orderBy("tenth")), F.sum("late").over(whole))
+    return tenths.withColumn("found", found).join(F.broadcast(roc_auc(months, "risk", "label", ["period"])), "period").select(
+        F.floor(F.col("period") / 12).cast("int").alias("year"), (F.col("period") % 12 + 1).cast("int").alias("month"), "tenth",
+        "flights", "late", (F.col("late") / F.col("flights")).alias("late_share"), "found", "auc")

@@ -121,6 +121,10 @@ def monthly_delay_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return delay_backtest.monthly_delay_backtest(_history(spark, folder), _schedule(spark, folder))
 
 
+def monthly_ranking_gains(spark: SparkSession, folder: str) -> DataFrame:
+    return delay_backtest.monthly_ranking_gains(_history(spark, folder), _schedule(spark, folder))
+
+
 def flight_factor_tests(spark: SparkSession, folder: str) -> DataFrame:
     """What late departure depends on at each origin."""
     flights = FL.distinct_flights(_history(spark, folder), *FACTOR_COLUMNS, "dep_delay", "cancelled")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import flights as FL
 from quarry.operators import models as M
+from quarry.operators.joins import join_keys
 from quarry.operators.ranking import global_rank
 from quarry.session import materialize, persisted, scratch_path
 from quarry.sources.flights import read_flights, union_flights
@@ -29,9 +30,14 @@ class FlightModelRun:
     """The shared, materialised intermediate tables of one modelling run."""
 
     def __init__(self, history: DataFrame, schedule: DataFrame, work_dir: str | None = None,
-                 wave_size: int = WAVE_SIZE):
+                 wave_size: int = WAVE_SIZE, max_airports: int | None = None):
         self.spark = history.sparkSession
         self.history = history
+        # A limited run scores the flights of the first airports only; codes still cover both whole files.
+        self.all_flights = union_flights(history, schedule)
+        if max_airports is not None:
+            covered = FL.origin_run_list(self.all_flights, max_airports).select(F.col("airport").alias("origin"))
+            schedule = join_keys(schedule, materialize(covered, "run-list"), "origin", "left_semi")
         self.schedule = schedule
         self.work_dir = work_dir
         self.wave_size = wave_size
@@ -48,7 +54,7 @@ class FlightModelRun:
 
     @property
     def features(self) -> DataFrame:
-        return self._once("features", lambda: FL.flight_features(union_flights(self.history, self.schedule)))
+        return self._once("features", lambda: FL.flight_features(union_flights(self.history, self.schedule), FL.category_codes(self.all_flights)))
 
     @property
     def rows(self) -> DataFrame:
@@ -115,9 +121,12 @@ def fit_svms_resumable(train: DataFrame, model_dir: str, wave_size: int = WAVE_S
 
 
 def rank_flights(history: DataFrame, schedule: DataFrame, work_dir: str | None = None,
-                 output: str | None = None) -> DataFrame:
-    """(rank, flight_id, origin, score) for every scheduled flight; optionally write the ids in rank order."""
-    run = FlightModelRun(history, schedule, work_dir or scratch_path(history.sparkSession, "flight-run"))
+                 output: str | None = None, max_airports: int | None = None) -> DataFrame:
+    """(rank, flight_id, origin, score) for every scheduled flight; optionally write the ids in rank order.
+
+    ``max_airports`` limits a trial run to flights from the first airports in text order.
+    """
+    run = FlightModelRun(history, schedule, work_dir or scratch_path(history.sparkSession, "flight-run"), max_airports=max_airports)
     ranked = materialize(run.ranked(), "flight-ranking")
     if output:
         write_ranked(ranked, output, order=["rank"], columns=["flight_id"])
@@ -125,6 +134,6 @@ def rank_flights(history: DataFrame, schedule: DataFrame, work_dir: str | None =
 
 
 def rank_scheduled_flights(spark: SparkSession, history_paths, schedule_paths, work_dir: str | None = None,
-                           output: str | None = None) -> DataFrame:
+                           output: str | None = None, max_airports: int | None = None) -> DataFrame:
     """The whole job from the two headerless CSV flight files."""
-    return rank_flights(read_flights(spark, history_paths), read_flights(spark, schedule_paths), work_dir, output)
+    return rank_flights(read_flights(spark, history_paths), read_flights(spark, schedule_paths), work_dir, output, max_airports)
