@@ -16,6 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import sized_broadcast
+from quarry.session import materialize
+
 # Bounds of the training sample: rows, landmarks among them, and characters of a sampled text.
 SAMPLE_ROWS, LANDMARKS, SAMPLE_CHARACTERS = 1_600, 160, 20_000
 # Rows of one language at most; up to a thousand, Spark drops the rest before it groups them.
@@ -80,10 +83,15 @@ def train_language_model(labelled: DataFrame, rows: int = SAMPLE_ROWS, landmarks
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}")
                             & (F.length("text") <= characters)).select("doc_id", "lang", "text")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    # Picked by id first, so that no text is moved but those of the sample.
-    ids = usable.select("doc_id", "lang").withColumn("turn", F.row_number().over(order)).where(
-        F.col("turn") <= min(rows, LANGUAGE_ROWS))
+    # Picked by id first, so that no text is moved but those of the sample. Of a large language only ids with low
+    # hashes, several times as many as wanted, are put in order.
+    per_language = min(rows, LANGUAGE_ROWS)
+    ids = usable.select("doc_id", "lang", F.xxhash64("doc_id").alias("mark"))
+    sizes = materialize(ids.groupBy("lang").agg(F.count("*").alias("n")), "language-sizes")
+    low = F.col("mark") / 2.0**64 + 0.5 < 4.0 * per_language / F.col("n")
+    order = Window.partitionBy("lang").orderBy("mark", "doc_id")
+    ids = ids.join(sized_broadcast(sizes), "lang").where(low).withColumn("turn", F.row_number().over(order)).where(
+        F.col("turn") <= per_language)
     picked = ids.orderBy("turn", "lang").limit(rows).collect()
     if not picked:
         return None

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import groupby
 from math import ceil
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,8 @@ from quarry.session import materialize
 
 # Vectors in a block of queries or candidates.
 BLOCK_ROWS = 2_048
+# Queries whose nearest rows a task merges in memory before it passes them on.
+OPEN_QUERIES = 100_000
 _BLOCK = "width int, ids binary, vectors binary"
 
 
@@ -73,15 +77,26 @@ def nearest_in_tile(query_ids, queries, ids, vectors, k: int) -> Iterator[tuple[
 
 
 def _search_tiles(k: int):
+    """The nearest rows of each query over all tiles of a task."""
+    def merged(best: dict[int, set]) -> pa.RecordBatch:
+        rows = [(query, vec, -minus) for query, found in best.items() for minus, vec in found]
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.float64()))],
+                               ["query_id", "vec_id", "score"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[int, set] = {}
         for batch in batches:
             for row in batch.to_pylist():
                 read = lambda name: np.frombuffer(row[name]).reshape(-1, row["width"])
                 ids = [np.frombuffer(row[name], np.int64) for name in ("query_ids", "ids")]
-                found = list(nearest_in_tile(ids[0], read("queries"), ids[1], read("vectors"), k))
-                if found:
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64()))],
-                                          ["query_id", "vec_id", "score"])
+                for query, found in groupby(nearest_in_tile(ids[0], read("queries"), ids[1], read("vectors"), k), key=itemgetter(0)):
+                    own = best.get(query, set()) | {(-score, vec) for _, vec, score in found}
+                    best[query] = own if len(own) <= k else set(heapq.nsmallest(k, own))
+                if len(best) >= OPEN_QUERIES:
+                    yield merged(best)
+                    best = {}
+        if best:
+            yield merged(best)
     return run
 
 

@@ -26,7 +26,7 @@ from quarry.session import materialize
 SEQUENCE_TOKENS = 2_048
 # Pieces packed by one task; each group wastes less than one sequence more than a joint packing.
 GROUP_PIECES = 16_384
-# Branches the search may take beyond its first descent.
+# Branches the search may take beyond its first descent, unless callers set another limit or none.
 SEARCH_BRANCHES = 2_000
 # Byte-level BPE: words keep a leading space; possessive repeats keep long runs from backtracking.
 _WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
@@ -176,8 +176,8 @@ def fewest_possible(lengths: list[int], capacity: int) -> int:
     return int((number[-1] - number[half] + np.maximum(0, -((room - beside) // capacity))).max())
 
 
-def pack(lengths: list[int], capacity: int, branches: int = SEARCH_BRANCHES) -> list[list[int]]:
-    """Lengths of the pieces in each sequence, in as few sequences as the search finds."""
+def pack(lengths: list[int], capacity: int, branches: int | None = SEARCH_BRANCHES) -> list[list[int]]:
+    """Lengths of the pieces in each sequence, in as few sequences as the search finds; without a limit of ``branches``, in the fewest."""
     best, total = best_fit(lengths, capacity), sum(lengths)
     if not lengths or len(best) == fewest_possible(lengths, capacity):
         return best
@@ -230,14 +230,15 @@ def pack(lengths: list[int], capacity: int, branches: int = SEARCH_BRANCHES) ->
                     break
             elif way is None:
                 open_levels.pop()
-            branches -= 1
-            if branches < 0:
-                return best
+            if branches is not None:
+                branches -= 1
+                if branches < 0:
+                    return best
         if not open_levels:
             return best
 
 
-def _pack_group(capacity: int):
+def _pack_group(capacity: int, branches: int | None):
     def run(group: pa.Table) -> pa.Table:
         group = group.sort_by([("length", "ascending"), ("item", "ascending")])
         lengths = group["length"].to_pylist()
@@ -245,7 +246,7 @@ def _pack_group(capacity: int):
         for row, length in enumerate(lengths):
             waiting[length].append(row)
         sequence, offset = np.zeros(len(lengths), np.int64), np.zeros(len(lengths), np.int64)
-        for number, pieces in enumerate(pack(lengths, capacity)):
+        for number, pieces in enumerate(pack(lengths, capacity, branches)):
             at = 0
             for length in pieces:
                 row = waiting[length].pop()
@@ -257,7 +258,8 @@ def _pack_group(capacity: int):
     return run
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKENS, group: int = GROUP_PIECES) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKENS, group: int = GROUP_PIECES,
+                   branches: int | None = SEARCH_BRANCHES) -> DataFrame:
     """Place every document's tokens, closed by id 0, in sequences of at most ``tokens``.
 
     ``tokenizer`` is the path of a byte-level BPE file, readable on every
@@ -265,7 +267,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKEN
     whole. Returns per piece ``doc_id``, ``piece``, ``start`` (tokens before it),
     ``length``, ``ids_crc32`` (of its ids as little-endian 32-bit numbers),
     ``sequence_id`` and ``offset``. Only ``doc_id`` and ``text`` are read. A null or empty text is the
-    closing id alone; repeated rows are packed as often as they occur.
+    closing id alone; repeated rows are packed as often as they occur. ``branches`` limits the search in
+    each group of pieces; None searches until no group can be packed better, however long that takes.
     """
     cut = docs.select("doc_id", "text").mapInArrow(
         _cut(tokenizer, tokens), "doc_id long, piece int, start long, length long, ids_crc32 long")
@@ -273,7 +276,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, tokens: int = SEQUENCE_TOKEN
     pieces = materialize(cut.withColumn("item", F.monotonically_increasing_id()), "pieces")
     parts = max(1, ceil(pieces.count() / group))
     return pieces.withColumn("part", F.pmod(F.xxhash64("item"), F.lit(parts))).groupBy("part").applyInArrow(
-        _pack_group(tokens), "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
+        _pack_group(tokens, branches), "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long")
 
 
 def _slices(path: str):

@@ -38,7 +38,7 @@ class UnigramCounter(dict):
 
     def solve(self, word: str) -> tuple[float, int]:
         scores, counts = [0.0] + [-np.inf] * len(word), [0] * (len(word) + 1)
-        known = [False] * len(word)
+        known, after_unknown = [False] * len(word), [False] * (len(word) + 1)
         at = 0  # positions up to here are final
 
         def close(end: int) -> None:
@@ -46,8 +46,10 @@ class UnigramCounter(dict):
             nonlocal at
             while at < end:
                 if not known[at] and scores[at] + self.unknown > scores[at + 1]:
-                    cost = len(word[at].encode(errors="replace")) if self.bytes else 1
+                    # Unknown characters in a row make one token.
+                    cost = len(word[at].encode(errors="replace")) if self.bytes else not after_unknown[at]
                     scores[at + 1], counts[at + 1] = scores[at] + self.unknown, counts[at] + cost
+                    after_unknown[at + 1] = True
                 at += 1
 
         for last, (length, score) in self.automaton.iter(word):
@@ -56,7 +58,7 @@ class UnigramCounter(dict):
             start, end = last + 1 - length, last + 1
             known[last] |= length == 1
             if scores[start] + score > scores[end]:
-                scores[end], counts[end] = scores[start] + score, counts[start] + 1
+                scores[end], counts[end], after_unknown[end] = scores[start] + score, counts[start] + 1, False
         close(len(word))
         return scores[-1], counts[-1]
 
@@ -103,7 +105,7 @@ def load_counter(path: str) -> UnigramCounter:
 def count_tokens(docs: DataFrame, model: str) -> DataFrame:
     """``n_tokens`` and the best ``score`` of every document's whole text under the unigram pieces of ``model``.
 
-    ``model`` is the path of a sentencepiece file, readable on every machine. Characters that no
+    ``model`` is the path of a sentencepiece file, readable on every machine. Characters in a row that no
     piece covers count as one token, or as their bytes if the vocabulary has byte pieces. Only
     ``doc_id`` and ``text`` are read; one row per input row; null and empty texts have none.
     """

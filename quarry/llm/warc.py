@@ -32,6 +32,8 @@ from quarry.session import materialize, scratch_path
 # Payloads of at least so many bytes are stored once; later captures refer to the stored one.
 REVISIT_BYTES = 1_000
 BLOCK_LINES = 3_000
+# Stored bytes of the records that one task reads back.
+READ_BYTES = 8 << 20
 _PAGE = "urn:x-page:"
 _ENTRY = "key string, file string, offset long, length long"
 
@@ -222,8 +224,9 @@ def read_records(entries: DataFrame, folder: str, fields: list[str] | None = Non
         if file:
             file.close()
 
-    # Neighbours in a file are read one after another.
-    near = entries.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    # Tasks are sized by the records they read, not by the entries; neighbours in a file are read one after another.
+    size = entries.agg(F.sum("length")).first()[0] or 0
+    near = entries.repartitionByRange(1 + size // READ_BYTES, "file", "offset").sortWithinPartitions("file", "offset")
     return near.mapInArrow(run, ", ".join(f"{f} {_RECORD[f]}" for f in fields))
 
 

@@ -94,3 +94,8 @@ def test_odd_tables(spark, tokenizer_path):
     docs = spark.createDataFrame([(None, None), (1, "a"), (1, "a")], "doc_id long, text string")
     assert [(r.doc_id, r.length) for r in pack_documents(docs, tokenizer_path).orderBy("doc_id").collect()] == [(None, 1), (1, 2), (1, 2)]
     assert pack_documents(docs.limit(0), tokenizer_path).collect() == []
+
+
+def test_search_without_a_limit_finds_the_fewest():
+    lengths = [15, 13, 10, 7, 7, 4, 4]
+    assert len(pack(lengths, 30, None)) == 2 and len(pack(lengths, 30, 0)) <= 3

@@ -56,6 +56,35 @@ def test_stages_judge_rows_not_ids(spark, tmp_path):
     assert Counter(r.doc_id for r in packed) == Counter([1, 2, None, 5, 5])
 
 
+def test_other_columns_empty_tables_and_long_texts(spark, tmp_path):
+    """Columns may have any name; they stay as they are."""
+    names = ["row", "file", "place", "number", "doc", "n", "turn", "spans", "component_id"]
+    long_text = " ".join(f"w{i}" for i in range(200_000))
+    rows = [(1, long_text), (2, long_text), (3, "12 3"), (4, "the other one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
+        {"lang": F.lit("en"), "source": F.lit("s"), "n_chars": F.length("text").cast("long"), **{n: F.lit(n) for n in names}})
+    spark.createDataFrame([(1, "a b c")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for at, (table, left) in enumerate([(docs, [1, 4]), (docs.limit(0), [])]):
+        table.write.parquet(f"{tmp_path}/{at}/0")
+        state = spark.read.parquet(f"{tmp_path}/{at}/0")
+        for i, (name, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+            stage(spark, state, str(tmp_path)).write.parquet(f"{tmp_path}/{at}/{i + 1}")
+            state = spark.read.parquet(f"{tmp_path}/{at}/{i + 1}")
+            assert state.columns == docs.columns
+        assert sorted(r.doc_id for r in state.collect()) == left
+        assert all(r[n] == n for r in state.select(*names).collect() for n in names)
+        assert {r.doc_id for r in corpus_pipeline.pack(spark, state, str(tmp_path)).collect()} == set(left)
+
+
+def test_texts_that_fit_no_language_go(spark, tmp_path):
+    """With two languages, a text that shares nothing with either is as likely one as the other."""
+    rows = [(i, ("the and of " if i % 2 else "der und von ") * 9, ("en", "de")[i % 2 == 0]) for i in range(40)] + [(99, "ЖЖ", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/docs")
+    kept = corpus_pipeline.keep_languages(spark, spark.read.parquet(f"{tmp_path}/docs"), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(40))
+
+
 JOBS = [f for n, f in inspect.getmembers(queries, inspect.isfunction)
         if f.__module__ == queries.__name__ and list(inspect.signature(f).parameters) == ["spark", "folder"]]
 

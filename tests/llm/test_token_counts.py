@@ -32,6 +32,11 @@ def test_ties_go_to_the_piece_that_starts_first():
             assert counter.count(text)[1] == exact_count(exact, text), (text, pieces)
 
 
+def test_unknown_characters_in_a_row_are_one_token():
+    counter = UnigramCounter([("▁", -1.0), ("a", -2.0)], False)
+    assert [counter.count(text)[1] for text in ("ccc", "cac", "a cc c", "")] == [2, 4, 6, 0]
+
+
 def test_piece_across_words_is_refused():
     with pytest.raises(ValueError):
         UnigramCounter([("a▁b", -1.0)], False)
