@@ -7,8 +7,13 @@ origin in one job, and scoring joins the small per-origin model table back.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import BarrierTaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -113,6 +118,7 @@ def _train_group(key, pdf: pd.DataFrame, iterations: int, reg: float, step: floa
 
 
 MODEL_SCHEMA = "origin string, n_train long, n_late long, weights array<double>"
+_ROWS = pa.schema([("origin", pa.string()), ("label", pa.int32()), ("features", pa.list_(pa.float64()))])
 
 
 def fit_svms(train: DataFrame, iterations: int = ITERATIONS, reg: float = REG, step: float = STEP,
@@ -120,8 +126,8 @@ def fit_svms(train: DataFrame, iterations: int = ITERATIONS, reg: float = REG, s
     """One linear SVM per origin from standardised training rows (origin, label, features).
 
     Origins up to ``max_group_rows`` rows train together in one grouped pandas
-    job; larger ones run the same update as distributed gradient sums, one
-    aggregation per step, so no task holds a whole large origin.
+    job. The rows of larger ones are spread over all tasks, which exchange
+    their gradients, so no task holds a whole large origin.
     """
     train = train.select("origin", "label", "features")
     sizes = train.groupBy("origin").agg(F.count(F.lit(1)).alias("n"))
@@ -132,7 +138,54 @@ def fit_svms(train: DataFrame, iterations: int = ITERATIONS, reg: float = REG, s
     if big.limit(1).count() == 0:
         return models
     big_rows = materialize(train.join(big, "origin", "left_semi"), "large-origin-rows")
-    return models.unionByName(fit_svms_distributed(big_rows, iterations, reg, step))
+    # Tasks that wait for each other need all their places at once, which a growing and shrinking cluster cannot promise.
+    changing = train.sparkSession.sparkContext.getConf().get("spark.dynamicAllocation.enabled", "false") == "true"
+    fit = fit_svms_distributed if changing else fit_svms_together
+    return models.unionByName(materialize(fit(big_rows, iterations, reg, step), "large-origin-models"))
+
+
+def fit_svms_together(train: DataFrame, iterations: int = ITERATIONS, reg: float = REG, step: float = STEP,
+                      tasks: int | None = None) -> DataFrame:
+    """The same SVM update in one job: tasks keep their share of the rows in memory and add up their gradients at every step.
+
+    Should an executor be lost, Spark starts all the tasks anew. Memory holds ten numbers per row, over all tasks.
+    """
+    tasks = tasks or train.sparkSession.sparkContext.defaultParallelism
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = pa.Table.from_batches(list(batches), _ROWS)
+        own = held["origin"].to_pylist()
+        x = held["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, N_FEATURES)
+        late = held["label"].to_numpy() == 1
+        y = np.where(late, 1.0, -1.0)
+        context = BarrierTaskContext.get()
+        gather = lambda part: context.allGather(json.dumps(part))
+        origins = sorted(set().union(*map(json.loads, gather(sorted(set(own))))))
+        place = {o: i for i, o in enumerate(origins)}
+        group = np.fromiter(map(place.__getitem__, own), np.int64, len(own))
+        order = np.argsort(group, kind="stable")  # one stretch of rows per origin
+        group, x, y, late = group[order], x[order], y[order], late[order]
+        first = np.flatnonzero(np.diff(group, prepend=-1))
+
+        def total(values: np.ndarray) -> np.ndarray:
+            """Sums per origin over the rows of all tasks; added in one order, so every task gets the same."""
+            sums = np.zeros((len(origins), values.shape[1]))
+            if len(first):
+                sums[group[first]] = np.add.reduceat(values, first)
+            return np.sum([json.loads(s) for s in gather(sums.tolist())], axis=0).reshape(sums.shape)
+
+        n, n_late = total(np.stack([np.ones(len(y)), late], axis=1)).T
+        weights = np.zeros((len(origins), N_FEATURES))
+        for t in range(1, iterations + 1):
+            eta = step / np.sqrt(t)
+            active = y * (x * weights[group]).sum(axis=1) < 1.0
+            weights = (1.0 - eta * reg) * weights + eta / n[:, None] * total((y * active)[:, None] * x)
+        if context.partitionId() == 0:
+            yield pa.record_batch([pa.array(origins, pa.string()), pa.array(n.astype(np.int64)), pa.array(n_late.astype(np.int64)),
+                                   pa.array(weights.tolist(), pa.list_(pa.float64()))], ["origin", "n_train", "n_late", "weights"])
+
+    rows = train.select("origin", F.col("label").cast("int").alias("label"), "features")
+    return rows.repartition(tasks).mapInArrow(run, MODEL_SCHEMA, barrier=True)
 
 
 def fit_svms_distributed(train: DataFrame, iterations: int = ITERATIONS, reg: float = REG,

@@ -173,3 +173,18 @@ def test_origins_without_training_rows_keep_their_flights(spark):
     assert sorted((r.flight_id, r.margin, r.prediction) for r in predicted.collect()) == [(3, 0.0, 0), (4, 0.0, 0)]
     auc = M.test_auc(predicted, rows.select("origin").distinct())
     assert {r.origin: r.n_test for r in auc.collect()} == {"AAA": 0, "BBB": 1}
+
+
+def test_all_trainers_give_the_same_weights(spark):
+    """Grouped, with gradients exchanged between tasks, and with one aggregation per step."""
+    rng = np.random.default_rng(8)
+    rows = [(o, int(rng.random() < 0.4), rng.normal(size=M.N_FEATURES).tolist()) for o in ("AAA", "BBB") for _ in range(150)]
+    train = spark.createDataFrame(rows, "origin string, label int, features array<double>")
+    grouped = {r.origin: r for r in M.fit_svms(train, iterations=12).collect()}
+    for other in (M.fit_svms_together(train, iterations=12, tasks=3), M.fit_svms_distributed(train, iterations=12),
+                  M.fit_svms(train, iterations=12, max_group_rows=100)):
+        got = {r.origin: r for r in other.collect()}
+        assert set(got) == set(grouped)
+        for origin, model in grouped.items():
+            assert (got[origin].n_train, got[origin].n_late) == (model.n_train, model.n_late)
+            assert got[origin].weights == pytest.approx(model.weights, abs=1e-12)
