@@ -84,7 +84,7 @@ def category_fit(rows: DataFrame, category: str, by: Sequence[str] = (), shares:
                  ddof: int = 0, lam: float = 1.0, count: str | None = None) -> DataFrame:
     """(by, n, statistic, dof, p_value): do the categories of each group occur in the expected shares?
 
-    ``shares`` maps each category to its share; rows of others take no part. Without it, all
+    ``shares`` maps each category to its share; rows of others do not count. Without it, all
     categories that occur in the group are expected equally often. ``ddof`` lowers the degrees of freedom.
     """
     cells = cell_counts(rows, [category], by, count).withColumnRenamed(category, "__category")
@@ -92,9 +92,8 @@ def category_fit(rows: DataFrame, category: str, by: Sequence[str] = (), shares:
     if shares is None:
         grouped = cells.groupBy(*by).agg(F.transform(held, lambda x: F.struct(x["o"].alias("o"), F.lit(1.0).alias("s"))).alias("cells"))
     else:
-        known = cells.where(F.col("__category").isin(*shares))
         of = lambda c: F.coalesce(F.sum(F.when(F.col("__category") == c, F.col("observed"))), F.lit(0))
-        grouped = known.groupBy(*by).agg(F.array(*[F.struct(of(c).alias("o"), F.lit(float(s)).alias("s")) for c, s in shares.items()]).alias("cells"))
+        grouped = cells.groupBy(*by).agg(F.array(*[F.struct(of(c).alias("o"), F.lit(float(s)).alias("s")) for c, s in shares.items()]).alias("cells"))
     added = lambda field, zero: F.aggregate("cells", zero, lambda total, x: total + x[field])
     grouped = grouped.withColumns({"n": added("o", F.lit(0).cast("long")), "__shares": added("s", F.lit(0.0))})
     terms = F.transform("cells", lambda x: divergence_term(x["o"].cast("double"), F.col("n") * x["s"] / F.col("__shares"), lam))

@@ -65,17 +65,6 @@ def experiment_cells(events: DataFrame) -> DataFrame:
                     action.alias("action")))
 
 
-def contingency_margins(cells: DataFrame) -> DataFrame:
-    """(day, dimension, level, total): one-dimensional totals of each day's cells."""
-    levels = F.explode(F.array(
-        F.struct(F.lit("arm_a").alias("dimension"), F.col("arm_a").cast("string").alias("level")),
-        F.struct(F.lit("arm_b").alias("dimension"), F.col("arm_b").cast("string").alias("level")),
-        F.struct(F.lit("action").alias("dimension"), F.col("action").alias("level"))))
-    return (cells.select("day", levels.alias("m"))
-            .groupBy("day", F.col("m.dimension").alias("dimension"), F.col("m.level").alias("level"))
-            .agg(F.count(F.lit(1)).alias("total")))
-
-
 def expected_counts(cells: DataFrame, group_keys: list[str], domains: dict[str, tuple]) -> DataFrame:
     """Observed and independence-expected count of every cell of each group's table.
 
@@ -183,18 +172,6 @@ def landings_per_hour(events: DataFrame) -> DataFrame:
     return landed.agg(F.array(*[F.count_if(hour == h).cast("bigint") for h in range(24)]).alias("counts"))
 
 
-def weekday_spread(history: DataFrame) -> DataFrame:
-    """Per origin, chi-square test that distinct historic flights spread evenly over the days of the week."""
-    flights = history.select("flight_id", "origin", "dow").distinct()
-    per_origin = flights.groupBy("origin").agg(
-        F.array(*[F.count_if(F.col("dow") == d).cast("bigint") for d in range(1, 8)]).alias("o"))
-    n = F.aggregate(F.col("o"), F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-    e = n.cast("double") / 7.0
-    stat = F.when(n > 0, F.aggregate(F.col("o"), F.lit(0.0), lambda acc, x: acc + (x - e) * (x - e) / e))
-    return per_origin.select("origin", n.alias("n"), stat.alias("statistic")).withColumn(
-        "p_value", chi2_upper_tail(F.col("statistic"), F.lit(6)))
-
-
 # -------------------------------------------------------------------- samples
 #
 # The tests take any table: ``by`` names the columns that group its rows, ``sample`` the column that

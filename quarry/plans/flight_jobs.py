@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import flights as FL
 from quarry.operators import models as M
 from quarry.operators.factors import mix_shift, outcome_factors
+from quarry.operators.grouping import sum_by_key
 from quarry.plans import delay_backtest
 from quarry.plans.flight_ranking import FlightModelRun
 from quarry.session import materialize, scratch_path
 from quarry.sources.flights import union_flights
+from quarry.sources.libsvm import read_libsvm
 from quarry.sources.sinks import write_lines
 from quarry.sources.tables import read_table
 
@@ -57,6 +60,27 @@ def training_vectors(spark: SparkSession, folder: str, output: str | None = None
     return lines
 
 
+def vector_file_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Vector files as another program would read them: rows, late rows and mean features of each kind, to compare with the tables.
+
+    Labels of rows to be scored are flight ids, so only training rows have a late share.
+    """
+    path = scratch_path(spark, "training-vectors")
+    training_vectors(spark, folder, path)
+    parts = []
+    for kind in ("train", "score"):
+        rows = read_libsvm(spark, f"{path}/*/kind={kind}")
+        late = F.count_if(F.col("label") == 1) if kind == "train" else F.lit(None).cast("long")
+        parts.append(rows.agg(F.lit(kind).alias("kind"), F.count("*").alias("vectors"), late.alias("late"),
+                              F.array(*[F.avg(F.get("features", F.lit(i))) for i in range(M.N_FEATURES)]).alias("means")))
+    return parts[0].unionByName(parts[1])
+
+
+def airline_taxi_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes that each airline's flights queued on the way out of each airport, of totals above one; texts that are no numbers are skipped."""
+    return sum_by_key(FL.distinct_flights(_history(spark, folder), "origin", "airline", "taxi_time_out"), ["origin", "airline"], "taxi_time_out", min_total=2)
+
+
 def origin_run_list(spark: SparkSession, folder: str, n: int = 100_000) -> DataFrame:
     return FL.origin_run_list(_both(spark, folder), n)
 

@@ -16,6 +16,7 @@ from quarry.functions.text import digits_value
 from quarry.operators import contingency as C
 from quarry.operators import significance as S
 from quarry.operators.bots import bot_set
+from quarry.operators.flights import distinct_flights
 from quarry.operators.significance import ARM_A_LEVELS, ARM_B_LEVELS
 from quarry.operators.user_metrics import experiment_users
 from quarry.session import materialize, persisted
@@ -31,7 +32,7 @@ def _delays(spark, folder, *columns):
 
 
 def contingency_margins(spark: SparkSession, folder: str) -> DataFrame:
-    return S.contingency_margins(_cells(spark, folder))
+    return C.margins(_cells(spark, folder), list(S.experiment_domains()), ["day"])
 
 
 def expected_frequencies(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +52,9 @@ def power_divergence_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chi_square_fit(spark: SparkSession, folder: str) -> DataFrame:
-    return S.weekday_spread(read_table(spark, folder, "flight_history"))
+    """Whether each origin's distinct flights spread evenly over the days of the week."""
+    flights = distinct_flights(read_table(spark, folder, "flight_history"), "origin", "dow")
+    return C.category_fit(flights, "dow", ["origin"], shares=dict.fromkeys(range(1, 8), 1)).drop("dof")
 
 
 def ks_two_sample(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import cohorts
 from quarry.operators import bots as B
 from quarry.operators import experiments as X
 from quarry.operators import funnel as U
@@ -143,6 +144,10 @@ def campaign_time_to_order(spark: SparkSession, folder: str) -> DataFrame:
     return U.campaign_time_to_order(_weblog(spark, folder))
 
 
+def campaign_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.campaign_cohorts(*_with_bots(spark, folder))
+
+
 def days_for_confidence(spark: SparkSession, folder: str) -> DataFrame:
     return X.days_for_confidence(X.experiment_arm_counts(*_with_bots(spark, folder)))
 
