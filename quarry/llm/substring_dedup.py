@@ -10,12 +10,14 @@ trees that are split by prefix, so that no task needs more than its own part:
    context can keep it. Long copies and hot passages end here.
 3. Differing contexts of one anchor meet in one subtree. Its nodes as deep as a
    window are the repeats. An anchor with more contexts than fit in memory is
-   split by the longest prefix instead, the whole window.
+   split by prefixes twice as long, again and again, until each part fits or the
+   prefix is the whole window, whose suffixes are one node.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ from quarry.session import materialize
 
 # Words of the prefix that partitions the suffixes.
 PREFIX_WORDS = 8
-# Contexts that one anchor's subtree may hold in memory; beyond it the prefix grows to the whole window.
+# Contexts that one anchor's subtree may hold in memory; beyond it the prefix is doubled, up to the whole window.
 # So many contexts are about 12 MB of word codes and ten times that while their tree is built.
 SUBTREE_CONTEXTS = 16_000
 # Contexts whose subtrees a task builds together.
@@ -85,6 +87,24 @@ def _cut_contexts(window: int):
     return run
 
 
+_CUT = "context long, anchor long, doc_id long, shift int, codes binary"
+
+
+def _split_contexts(window: int, prefix: int):
+    """Each context cut again at anchors of a longer prefix; ``shift`` counts the windows before a part."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for row in batch.to_pylist():
+                codes = np.frombuffer(row["codes"], np.uint64)
+                _, anchor, start, n = _contexts(codes, window, prefix)
+                rows += [{**row, "anchor": a, "shift": row["shift"] + at, "codes": codes[at:at + k + window - 1].tobytes()}
+                         for a, at, k in zip(anchor.tolist(), start.tolist(), n.tolist())]
+            yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([
+                ("context", pa.int64()), ("anchor", pa.int64()), ("doc_id", pa.int64()), ("shift", pa.int32()), ("codes", pa.binary())]))
+    return run
+
+
 def deep_nodes(texts: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """The nodes at ``depth`` of the suffix tree over ``texts``.
 
@@ -123,7 +143,7 @@ def _search_subtrees(window: int, forest: int):
         owner, node = deep_nodes([np.frombuffer(r["codes"], np.uint64) for r in rows], window)
         first = np.full(node.max() + 1, np.iinfo(np.int64).max)
         np.minimum.at(first, node, docs[owner])
-        offset = np.arange(len(owner)) - np.searchsorted(owner, owner)
+        offset = np.arange(len(owner)) - np.searchsorted(owner, owner) + np.array([r["shift"] for r in rows])[owner]
         repeat = first[node] < docs[owner]
         owner, offset = owner[repeat], offset[repeat]
         found = np.unique(owner)
@@ -154,7 +174,7 @@ def _spread_windows(window: int):
                 keys = window_codes(np.frombuffer(row["codes"], np.uint64), window).view(np.int64)
                 yield pa.record_batch([pa.array(keys), pa.array(np.full(len(keys), row["context"])),
                                        pa.array(np.full(len(keys), row["doc_id"])),
-                                       pa.array(np.arange(len(keys), dtype=np.int32))],
+                                       pa.array(np.arange(len(keys), dtype=np.int32) + np.int32(row["shift"]))],
                                       ["words", "context", "first_doc", "offset"])
     return run
 
@@ -206,22 +226,33 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, prefix: int = PR
                                "codes binary"), "passage-words")
 
     runs = "context long, first_doc long, runs array<struct<from: int, to: int>>"
-    narrow = (cut.where("NOT wide").repartition("anchor").sortWithinPartitions("anchor")
-              .mapInArrow(_search_subtrees(window, FOREST_CONTEXTS), runs))
-    spread = cut.where("wide").mapInArrow(_spread_windows(window),
-                                          "words long, context long, first_doc long, offset int")
-    earliest = spread.groupBy("words").agg(F.min("first_doc").alias("earliest"))
-    one_run = F.struct(F.col("offset").alias("from"), (F.col("offset") + window).alias("to"))
-    wide = (spread.join(earliest, "words").where("earliest < first_doc")
-            .groupBy("context", "first_doc").agg(F.collect_list(one_run).alias("runs")))
+    level = cut.select("context", "anchor", "doc_id", F.lit(0).alias("shift"), "codes", "wide")
+    found_runs, length = [], prefix
+    while True:
+        found_runs.append(level.where("NOT wide").repartition("anchor").sortWithinPartitions("anchor")
+                          .mapInArrow(_search_subtrees(window, FOREST_CONTEXTS), runs))
+        crowded = level.where("wide").drop("wide")
+        if crowded.limit(1).count() == 0:
+            break
+        length = min(2 * length, window)
+        if length == window:  # windows with this prefix are all equal: a node without a subtree
+            spread = crowded.mapInArrow(_spread_windows(window), "words long, context long, first_doc long, offset int")
+            earliest = spread.groupBy("words").agg(F.min("first_doc").alias("earliest"))
+            one_run = F.struct(F.col("offset").alias("from"), (F.col("offset") + window).alias("to"))
+            found_runs.append(spread.join(earliest, "words").where("earliest < first_doc")
+                              .groupBy("context", "first_doc").agg(F.collect_list(one_run).alias("runs")))
+            break
+        parts = materialize(crowded.mapInArrow(_split_contexts(window, length), _CUT), "passage-parts")
+        sizes = parts.groupBy("anchor").agg((F.count("*") > subtree).alias("wide"))
+        level = materialize(parts.join(sizes, "anchor"), "passage-level")
 
     shared = contexts.where("doc_id < last_doc").select(
         "context", F.col("doc_id").alias("first_doc"), F.lit(None).cast("array<struct<from: int, to: int>>").alias("runs"))
     # Written, so that the join reads both sides from a shuffle and can split a context that many documents hold.
-    verdict = materialize(shared.unionByName(narrow).unionByName(wide).groupBy("context").agg(
-        F.min("first_doc").alias("first_doc"), F.first("runs", ignorenulls=True).alias("runs")), "passage-verdicts")
+    verdict = materialize(reduce(DataFrame.unionByName, [shared, *found_runs]).groupBy("context").agg(
+        F.min("first_doc").alias("first_doc"), F.flatten(F.collect_list("runs")).alias("runs")), "passage-verdicts")
     whole = F.array(F.struct(F.col("start").alias("from"), (F.col("start") + F.col("windows") + window - 1).alias("to")))
-    moved = F.transform("runs", lambda r: F.struct((r["from"] + F.col("start")).alias("from"),
+    moved = F.transform(F.when(F.size("runs") > 0, F.col("runs")), lambda r: F.struct((r["from"] + F.col("start")).alias("from"),
                                                    (r["to"] + F.col("start")).alias("to")))
     ranges = (found.join(verdict, "context")
               .select("doc_id", "text_key", F.when(F.col("doc_id") > F.col("first_doc"), whole).otherwise(moved).alias("r"))

@@ -45,7 +45,7 @@ def made_up_rows(seed):
 
 @pytest.mark.parametrize("subtree", [2_000, 2])
 def test_equals_brute_force(spark, subtree):
-    """With two contexts to a subtree, crowded anchors take the whole window as prefix."""
+    """With two contexts to a subtree, crowded anchors are split by longer prefixes, up to the whole window."""
     rows = made_up_rows(subtree)
     got = remove_repeated_passages(spark.createDataFrame(rows, SCHEMA), 10, 4, subtree).collect()
     assert sorted(map(tuple, got), key=repr) == brute_force(rows, 10)
