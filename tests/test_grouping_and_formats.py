@@ -40,3 +40,13 @@ def test_libsvm_round_trip(spark, tmp_out):
     for (label, feats), (want_label, want) in zip(back, sorted(rows)):
         assert label == want_label
         assert feats == pytest.approx(want)
+
+
+def test_vector_files_hold_the_features(spark, small_dir):
+    from quarry.plans import flight_jobs
+
+    features = flight_jobs.flight_features(spark, small_dir).toPandas()
+    got = {r.kind: r for r in flight_jobs.vector_file_check(spark, small_dir).collect()}
+    for kind, rows in (("train", features[~features.scheduled]), ("score", features[features.scheduled])):
+        assert got[kind].vectors == len(rows) and got[kind].means == pytest.approx([sum(c) / len(rows) for c in zip(*rows.features)], abs=1e-5)
+    assert got["train"].late == features.label.sum() and got["score"].late is None
