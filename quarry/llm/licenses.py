@@ -54,8 +54,39 @@ _BSD = (
     "however caused and on any theory of liability whether in contract strict liability or tort including negligence "
     "or otherwise arising in any way out of the use of this software even if advised of the possibility of such damage")
 
+_ISC = (
+    "permission to use copy modify and [[or]] distribute this software for any purpose with or without fee is hereby "
+    "granted provided that the above copyright notice and this permission notice appear in all copies "
+    "the software is provided as is and <<12>> disclaims all warranties with regard to this software including all "
+    "implied warranties of merchantability and fitness in no event shall <<12>> be liable for any special direct indirect "
+    "or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in an action "
+    "of contract negligence or other tortious action arising out of or in connection with the use or performance of this "
+    "software")
+
+# The notices that the licences ask to put into source files.
+_APACHE_FILE = (
+    "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the "
+    "license you may obtain a copy of the license at [[http]] [[https]] www apache org licenses license 2 0 unless required by "
+    "applicable law or agreed to in writing software distributed under the license is distributed on an as is basis "
+    "without warranties or conditions of any kind either express or implied see the license for the specific language "
+    "governing permissions and limitations under the license")
+_GNU_FILE = (
+    "is free software you can redistribute it and or modify it under the terms of the gnu {0} as published by the free "
+    "software foundation either version {1} of the license or at your option any later version <<8>> is distributed in the "
+    "hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness "
+    "for a particular purpose see the gnu {0} for more details")
+_GNU = {"gpl": "general public license", "lgpl": "lesser general public license", "agpl": "affero general public license"}
+_MPL_FILE = (
+    "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not "
+    "distributed with this file you can obtain one at [[http]] [[https]] mozilla org mpl 2 0")
+
 # Notices with their labels; each begins with mandatory words.
 TEMPLATES = [
+    *(("isc", _ISC.replace("as is", quoted)) for quoted in _AS_IS),
+    *(("apache-2.0", _APACHE_FILE.replace("as is", quoted)) for quoted in _AS_IS),
+    *((f"{name}-{version}", _GNU_FILE.format(words, version.replace(".", " ").removesuffix(" 0")))
+      for name, words in _GNU.items() for version in (("2.0", "3.0") if name == "gpl" else ("2.1", "3.0") if name == "lgpl" else ("3.0",))),
+    ("mpl-2.0", _MPL_FILE),
     ("apache-2.0", "licensed under the apache license [[version]] 2 0"),
     ("gpl-2.0", "gnu general public license [[as published by the free software foundation either]] version 2"),
     ("gpl-3.0", "gnu general public license [[as published by the free software foundation either]] version 3"),
