@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from quarry.plans import flight_jobs, stats_jobs
+from quarry.plans import flight_jobs, stats_jobs, weblog_jobs
 from quarry.plans.delay_backtest import foreseen_flights
 from quarry.plans.follow_recommendations import nine_digits, score_backtest
 from quarry.sources.tables import read_table
@@ -78,10 +78,35 @@ def test_airlines_and_operations(spark, small_dir):
 
 
 def test_experiment_balance(spark, small_dir):
+    log = read_table(spark, small_dir, "weblog").toPandas()
+    bots = {r.uid for r in weblog_jobs.detect_bots(spark, small_dir).collect()}
+    users = []
+    for uid, rows in log[~log.uid.isin(bots)].groupby("uid"):
+        pairs = [set(e) for e in rows.experiments if e is not None and len(e) == 2 and len(set(e) & {1, 2}) == len(set(e) & {3, 4}) == 1]
+        arms = set().union(*pairs)
+        if len(arms & {1, 2}) == len(arms & {3, 4}) == 1:
+            first, sent = rows.tstamp.min(), rows[rows.campaign.notna()]
+            users.append((min(arms), max(arms), first.weekday(), first.hour,
+                          min(zip(sent.tstamp, sent.campaign))[1] if len(sent) else "none"))
+    users = pd.DataFrame(users, columns=["a", "b", "weekday", "hour", "campaign"])
+    want = {}
+    for name, arm in (("split_1_2", "a"), ("split_3_4", "b")):
+        counts = users[arm].value_counts()
+        want[name] = ((counts - len(users) / 2) ** 2 / (len(users) / 2)).sum(), 1
+    for name in ("arms", "weekday", "hour", "campaign"):
+        dims = ["a", "b"] + [name] * (name != "arms")
+        shares = [users[d].value_counts(normalize=True) for d in dims]
+        cells = pd.MultiIndex.from_product([s.index for s in shares])
+        observed = users.groupby(dims).size().reindex(cells, fill_value=0).astype(float)
+        expected = pd.Series([len(users) * np.prod([s[v] for s, v in zip(shares, cell)]) for cell in cells], cells)
+        dof = len(cells) - sum(map(len, shares)) + len(dims) - 1
+        if dof == 1:
+            observed += 0.5 * np.sign(expected - observed)
+        want[name] = ((observed - expected) ** 2 / expected).sum(), dof
     got = {r.test: r for r in stats_jobs.experiment_balance_tests(spark, small_dir).collect()}
-    assert set(got) == {"split_1_2", "split_3_4", "arms", "weekday", "hour", "campaign"}
-    assert len({r.n for r in got.values()}) == 1 and got["arms"].dof == 1 and got["split_1_2"].dof == 1
-    assert all(0 <= r.p_value <= 1 for r in got.values())
+    assert set(got) == set(want)
+    for name, (statistic, dof) in want.items():
+        assert (got[name].n, got[name].statistic, got[name].dof) == (len(users), pytest.approx(statistic), dof), name
 
 
 @pytest.mark.parametrize("limit", [3])
