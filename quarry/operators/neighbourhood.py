@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.graph import WORD, source_bit, with_slots
+from quarry.session import materialize
+
 
 def _two_hops(edges: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Distinct edges, those that leave a source, and the paths (src, via, dst) of two edges from one."""
@@ -16,11 +19,22 @@ def _two_hops(edges: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFram
 
 
 def reach(edges: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Per click source, the number of other accounts that one or two follow edges lead to."""
-    sources = clicks.select("src").distinct()
-    _, first, paths = _two_hops(edges, sources)
-    counts = first.unionByName(paths.select("src", "dst")).distinct().groupBy("src").agg(F.count("*").alias("reach"))
-    return sources.join(counts, "src", "left").select("src", F.coalesce("reach", F.lit(0)).alias("reach"))
+    """Per click source, the number of other accounts that one or two follow edges lead to.
+
+    64 sources share a row per account they reach, a bit each, so a hub's followees are listed once for them all.
+    """
+    follows = edges.select("src", "dst").where("src <> dst").distinct()
+    sources = materialize(clicks.select("src").distinct(), "reach-sources")
+    slots = materialize(with_slots(sources, sources.count()), "reach-slots")
+    first = follows.join(slots, "src").groupBy("block", F.col("dst").alias("v")).agg(F.bit_or(source_bit()).alias("bits"))
+    second = first.withColumnRenamed("v", "src").join(follows, "src").select("block", F.col("dst").alias("v"), "bits")
+    own = slots.select("block", F.col("src").alias("v"), source_bit().alias("own"))
+    reached = first.unionByName(second).unionByName(own, allowMissingColumns=True).groupBy("block", "v").agg(
+        F.bit_or("bits").alias("bits"), F.coalesce(F.bit_or("own"), F.lit(0)).alias("own"))
+    others = F.col("bits").bitwiseAND(F.bitwise_not("own"))
+    counts = reached.groupBy("block").agg(F.array(*[F.count_if(F.getbit(others, F.lit(i)) == 1) for i in range(WORD)]).alias("counts"))
+    reach = F.coalesce(F.get("counts", F.col("bit")), F.lit(0))
+    return slots.join(counts, "block", "left").select("src", reach.alias("reach"))
 
 
 def follow_suggestions(edges: DataFrame, clicks: DataFrame, k: int = 10) -> DataFrame:
