@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from quarry.operators import ranking
 from quarry.plans import stats_jobs, weblog_jobs
 
 
@@ -17,6 +18,14 @@ def test_click_through_rate_reads_three_columns(spark, small_dir):
     assert schemas and all(s <= {"uid", "visit_id", "action"} for s in schemas)
 
 
-def test_weekday_rank_test_reads_five_columns(spark, small_dir):
-    schemas = _read_schemas(stats_jobs.mann_whitney(spark, small_dir))
+def test_weekday_rank_test_reads_five_columns(spark, small_dir, monkeypatch):
+    """The table is read by the job that writes the value counts, so its plan is looked at as well."""
+    schemas, write = [], ranking.materialize
+
+    def looked_at(df, name):
+        schemas.extend(_read_schemas(df))
+        return write(df, name)
+
+    monkeypatch.setattr(ranking, "materialize", looked_at)
+    stats_jobs.mann_whitney(spark, small_dir)
     assert schemas and all(s <= {"flight_id", "origin", "dow", "dep_delay", "cancelled"} for s in schemas)
