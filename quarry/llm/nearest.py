@@ -119,11 +119,12 @@ def nearest_vectors(table: DataFrame, is_query: Column, k: int = 5, id_column: s
     candidates = materialize(blocks(usable.select("id", "vector"), block), "vector-blocks")
     queries = blocks(usable.where("asks").select("id", "vector"), block)
     # Each block of queries visits every lane once, and each block of candidates lies in one lane.
-    lanes = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lanes = max(1, min(int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")), candidates.count()))
     queries = queries.select("width", F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"),
                              F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"))
     candidates = candidates.withColumn("lane", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int"))
-    found = queries.join(candidates, ["lane", "width"]).select(
+    # Spark's size estimate misses the copies for the lanes; without the hint it may broadcast them all through the driver.
+    found = queries.hint("merge").join(candidates, ["lane", "width"]).select(
         "width", "query_ids", "queries", "ids", "vectors").mapInArrow(
         _search_tiles(k), "query_id long, vec_id long, score double").distinct()
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -39,3 +39,9 @@ def test_equals_plain_search(spark):
 
 def test_empty_table(spark):
     assert nearest_vectors(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 5 == 0).collect() == []
+
+
+def test_query_vectors_are_not_broadcast(spark):
+    table = spark.createDataFrame([(i, [1.0, float(i)], "x") for i in range(40)], SCHEMA)
+    plan = nearest_vectors(table, F.col("vec_id") % 5 == 0)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" not in plan
