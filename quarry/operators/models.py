@@ -11,7 +11,6 @@ import json
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import BarrierTaskContext
 from pyspark.sql import DataFrame
@@ -27,8 +26,10 @@ ITERATIONS = 450
 REG = 1.0
 STEP = 1.0
 # Origins with more training rows than this are trained by distributed
-# gradient steps instead of inside one pandas task.
+# gradient steps instead of inside one task.
 MAX_GROUP_ROWS = 2_000_000
+# Rows whose share of a gradient is summed at once.
+STRETCH = 65_536
 
 
 def modelled_origins(history: DataFrame, schedule: DataFrame) -> DataFrame:
@@ -97,24 +98,27 @@ def svm_weights(x: np.ndarray, y: np.ndarray, iterations: int = ITERATIONS, reg:
 
     From w = 0, for t = 1..iterations with η = step/√t:
     w ← (1 − η·reg)·w + (η/n)·Σ y·x over rows with y·(w·x) < 1.
+    The sum is taken over stretches of rows, so that no step copies all of them.
     """
     n = x.shape[0]
     w = np.zeros(x.shape[1])
     for t in range(1, iterations + 1):
         eta = step / np.sqrt(t)
-        active = y * (x @ w) < 1.0
-        grad = (y[active, None] * x[active]).sum(axis=0)
+        grad = np.zeros(x.shape[1])
+        for i in range(0, n, STRETCH):
+            part, sign = x[i:i + STRETCH], y[i:i + STRETCH]
+            active = sign * (part @ w) < 1.0
+            grad += (sign[active, None] * part[active]).sum(axis=0)
         w = (1.0 - eta * reg) * w + (eta / n) * grad
     return w
 
 
-def _train_group(key, pdf: pd.DataFrame, iterations: int, reg: float, step: float) -> pd.DataFrame:
-    x = np.array(pdf["features"].tolist(), dtype=float).reshape(len(pdf), N_FEATURES)
-    labels = pdf["label"].to_numpy()
-    y = np.where(labels == 1, 1.0, -1.0)
-    w = svm_weights(x, y, iterations, reg, step)
-    return pd.DataFrame({"origin": [key[0]], "n_train": [len(pdf)], "n_late": [int((labels == 1).sum())],
-                         "weights": [w.tolist()]})
+def _train_group(key, rows: pa.Table, iterations: int, reg: float, step: float) -> pa.Table:
+    x = rows["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, N_FEATURES)
+    late = rows["label"].to_numpy() == 1
+    w = svm_weights(x, np.where(late, 1.0, -1.0), iterations, reg, step)
+    return pa.table({"origin": pa.array([key[0].as_py()], pa.string()), "n_train": [len(late)], "n_late": [int(late.sum())],
+                     "weights": [w.tolist()]})
 
 
 MODEL_SCHEMA = "origin string, n_train long, n_late long, weights array<double>"
@@ -125,7 +129,7 @@ def fit_svms(train: DataFrame, iterations: int = ITERATIONS, reg: float = REG, s
              max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """One linear SVM per origin from standardised training rows (origin, label, features).
 
-    Origins up to ``max_group_rows`` rows train together in one grouped pandas
+    Origins up to ``max_group_rows`` rows train together in one grouped
     job. The rows of larger ones are spread over all tasks, which exchange
     their gradients, so no task holds a whole large origin.
     """
@@ -133,8 +137,8 @@ def fit_svms(train: DataFrame, iterations: int = ITERATIONS, reg: float = REG, s
     sizes = train.groupBy("origin").agg(F.count(F.lit(1)).alias("n"))
     big = persisted(sizes.where(F.col("n") > max_group_rows).select("origin"))
     small_rows = train.join(sized_broadcast(big), "origin", "left_anti")
-    models = small_rows.groupBy("origin").applyInPandas(
-        lambda key, pdf: _train_group(key, pdf, iterations, reg, step), MODEL_SCHEMA)
+    models = small_rows.groupBy("origin").applyInArrow(
+        lambda key, rows: _train_group(key, rows, iterations, reg, step), MODEL_SCHEMA)
     if big.limit(1).count() == 0:
         return models
     big_rows = materialize(train.join(big, "origin", "left_semi"), "large-origin-rows")

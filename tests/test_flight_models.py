@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import collections
 import os
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -188,3 +189,14 @@ def test_all_trainers_give_the_same_weights(spark):
         for origin, model in grouped.items():
             assert (got[origin].n_train, got[origin].n_late) == (model.n_train, model.n_late)
             assert got[origin].weights == pytest.approx(model.weights, abs=1e-12)
+
+
+def test_training_does_not_copy_all_rows():
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(300_000, 9))
+    y = np.where(x[:, 0] > 1, 1.0, -1.0)
+    tracemalloc.start()
+    M.svm_weights(x, y, iterations=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < x.nbytes / 2
