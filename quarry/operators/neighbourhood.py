@@ -2,20 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.graph import WORD, source_bit, with_slots
-from quarry.session import materialize
-
+from quarry.session import materialize, materialize_counted
 
-def _two_hops(edges: DataFrame, sources: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Distinct edges, those that leave a source, and the paths (src, via, dst) of two edges from one."""
-    follows = edges.select("src", "dst").where("src <> dst").distinct()
-    first = follows.join(sources, "src", "left_semi")
-    onward = follows.select(F.col("src").alias("via"), "dst")
-    paths = first.select("src", F.col("dst").alias("via")).join(onward, "via").where("src <> dst")
-    return follows, first, paths
+# Paths of two edges that one task lists.
+PATHS = 2_000_000
 
 
 def reach(edges: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -37,14 +33,33 @@ def reach(edges: DataFrame, clicks: DataFrame) -> DataFrame:
     return slots.join(counts, "block", "left").select("src", reach.alias("reach"))
 
 
-def follow_suggestions(edges: DataFrame, clicks: DataFrame, k: int = 10) -> DataFrame:
+def follow_suggestions(edges: DataFrame, clicks: DataFrame, k: int = 10, paths: int = PATHS) -> DataFrame:
     """Per click source, the ``k`` accounts most followed by those it follows and not yet followed itself.
 
-    Ties go to the account with more followers overall, then to the smaller id.
+    Ties go to the account with more followers overall, then to the smaller id. Paths of two edges over
+    one account are its followers times its followees, so those over a busy account are dealt to
+    several tasks, and there are as many tasks as keep each near ``paths`` of them.
     """
-    follows, first, paths = _two_hops(edges, clicks.select("src").distinct())
-    common = paths.groupBy("src", "dst").agg(F.count("*").alias("common")).join(first, ["src", "dst"], "left_anti")
+    follows = materialize(edges.select("src", "dst").where("src <> dst").distinct(), "follows")
+    first = materialize(follows.join(clicks.select("src").distinct(), "src", "left_semi"), "first-steps")
+    crossings = (first.groupBy(F.col("dst").alias("via")).agg(F.count("*").alias("n"))
+                 .join(follows.groupBy(F.col("src").alias("via")).agg(F.count("*").alias("out")), "via")
+                 .select("via", (F.col("n") * F.col("out")).alias("paths")))
+    busy, total = materialize_counted(crossings.select("via", "paths", F.ceil(F.col("paths") / paths).cast("int").alias("pieces")),
+                                      "crossings", paths=F.sum("paths"))
+    tasks = max(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil((total["paths"] or 0) / paths))
     followers = follows.groupBy("dst").agg(F.count("*").alias("followers"))
+    onward = (follows.join(followers, "dst").select(F.col("src").alias("via"), "dst", "followers").join(busy, "via")
+              .select("via", "dst", "followers", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")))
+    steps = (first.select("src", F.col("dst").alias("via")).join(busy, "via")
+             .select("src", "via", F.pmod(F.xxhash64("src"), F.col("pieces")).cast("int").alias("piece")))
+    # Both sides are dealt alike, so a task meets few busy accounts.
+    met = (steps.repartition(tasks, "via", "piece").join(onward.repartition(tasks, "via", "piece"), ["via", "piece"])
+           .where("src <> dst").select("src", "dst", "followers", F.lit(1).alias("common")))
+    own = first.select("src", "dst", F.lit(None).cast("long").alias("followers"), F.lit(None).cast("int").alias("common"))
+    new = (met.unionByName(own).repartition(tasks, "src").groupBy("src", "dst")
+           .agg(F.sum("common").alias("common"), F.max("followers").alias("followers"), F.count_if(F.col("common").isNull()).alias("own"))
+           .where("own = 0"))
     order = Window.partitionBy("src").orderBy(F.desc("common"), F.desc("followers"), "dst")
-    return (common.join(followers, "dst").withColumn("position", F.row_number().over(order))
+    return (new.withColumn("position", F.row_number().over(order))
             .where(F.col("position") <= k).select("src", "position", "dst", "common", "followers"))
