@@ -93,16 +93,17 @@ def revenue_per_visit(events: DataFrame, bots: DataFrame) -> DataFrame:
 
 def arm_funnel_summary(events: DataFrame, bots: DataFrame) -> DataFrame:
     """Per arm: distinct human users and visits, landings, signups, orders and two rates; arms nobody saw have zeros."""
-    ev = human_events(events, bots).select(
-        "uid", "visit_id", _act().alias("action"),
-        F.explode(F.array(arm_a(), arm_b())).alias("arm"))
-    seen = (ev.where(F.col("arm").isNotNull())
-            .groupBy(F.col("arm").cast("int").alias("arm"))
-            .agg(F.count_distinct("uid").alias("users"),
-                 F.count_distinct("visit_id").alias("visits"),
-                 *[F.count_if(F.col("action") == act).alias(name) for name, act in COUNTED]))
-    arms = events.sparkSession.createDataFrame([(a,) for a in ALL_ARMS], "arm int")
-    return (arms.join(seen, "arm", "left").na.fill(0)
+    both = F.expr("shiftleft(1, arm_a) | shiftleft(1, arm_b)")
+    ev = human_events(events, bots).select("uid", "visit_id", arm_a().cast("int").alias("arm_a"), arm_b().cast("int").alias("arm_b"))
+
+    def seen(key: str, name: str) -> DataFrame:
+        # One row per id with a bit per arm, so that no id is held once for every arm.
+        ids = ev.where(F.col(key).isNotNull()).groupBy(key).agg(F.bit_or(both).alias("arms"))
+        return ids.agg(*[F.count_if(F.getbit("arms", F.lit(arm)) == 1).alias(f"a{arm}_{name}") for arm in ALL_ARMS])
+
+    ids = _stack(seen("uid", "users").crossJoin(seen("visit_id", "visits")), ["arm"], [(a,) for a in ALL_ARMS],
+                 ["users", "visits"], lambda kv: f"a{kv[0]}")
+    return (ids.join(experiment_arm_counts(events, bots), "arm")
             .withColumn("signups_per_landing", F.try_divide(F.col("signups").cast("double"), F.col("landings")))
             .withColumn("orders_per_visit", F.try_divide(F.col("orders").cast("double"), F.col("visits"))))
 

@@ -44,3 +44,13 @@ def test_log_with_two_arms_and_no_landings(spark):
     arms = spark.createDataFrame([(a, 0, 0, 0) for a in (1, 2, 3, 4)], "arm int, landings long, signups long, orders long")
     for tested in (X.arm_signup_gtests(arms), X.arm_order_gtests(arms)):
         assert [(r.g_stat, r.p_value) for r in tested.collect()] == [(None, None)] * 2
+
+
+def test_arm_summary_holds_each_id_once(spark, capsys):
+    rows = [("u1", "v1", [1, 3], "landed"), ("u1", "v2", [4, 1], "signup"), ("u2", "v3", [2, 3], "landed"), ("u2", "v3", [2, 3], "order"),
+            ("u3", "v4", [1, 2], "landed"), ("u4", "v5", None, "landed")]
+    events = spark.createDataFrame(rows, "uid string, visit_id string, experiments array<int>, action string")
+    got = X.arm_funnel_summary(events, spark.createDataFrame([], "uid string"))
+    assert {tuple(r)[:6] for r in got.collect()} == {(1, 1, 2, 1, 1, 0), (2, 1, 1, 1, 0, 1), (3, 2, 2, 2, 0, 1), (4, 1, 1, 0, 1, 0)}
+    got.explain()
+    assert "Expand" not in capsys.readouterr().out  # copies of every row, one for each distinct count
