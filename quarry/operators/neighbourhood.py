@@ -10,23 +10,37 @@ from pyspark.sql import functions as F
 from quarry.operators.graph import WORD, source_bit, with_slots
 from quarry.session import materialize, materialize_counted
 
-# Paths of two edges that one task lists.
+# Paths of two edges, or edges, that one task lists.
 PATHS = 2_000_000
 
 
-def reach(edges: DataFrame, clicks: DataFrame) -> DataFrame:
+def reach(edges: DataFrame, clicks: DataFrame, paths: int = PATHS) -> DataFrame:
     """Per click source, the number of other accounts that one or two follow edges lead to.
 
     64 sources share a row per account they reach, a bit each, so a hub's followees are listed once for them all.
+    There are as many tasks as keep each near ``paths`` rows, and followees of a busy account are dealt to several.
     """
-    follows = edges.select("src", "dst").where("src <> dst").distinct()
+    least = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, math.ceil(edges.count() / paths))
+    follows = materialize(edges.select("src", "dst").where("src <> dst").repartition(tasks, "src", "dst").distinct(), "reach-follows")
     sources = materialize(clicks.select("src").distinct(), "reach-sources")
     slots = materialize(with_slots(sources, sources.count()), "reach-slots")
-    first = follows.join(slots, "src").groupBy("block", F.col("dst").alias("v")).agg(F.bit_or(source_bit()).alias("bits"))
-    second = first.withColumnRenamed("v", "src").join(follows, "src").select("block", F.col("dst").alias("v"), "bits")
+    first = materialize(follows.join(slots, "src").repartition(tasks, "block", "dst").groupBy("block", F.col("dst").alias("v"))
+                        .agg(F.bit_or(source_bit()).alias("bits")), "reach-first")
+    # Each account met is joined to its followees once per block of sources.
+    met = first.groupBy(F.col("v").alias("src")).agg(F.count("*").alias("n"))
+    busy, total = materialize_counted(
+        follows.join(met, "src").groupBy("src").agg((F.count("*") * F.first("n")).alias("paths"))
+        .withColumn("pieces", F.ceil(F.col("paths") / paths).cast("int")), "reach-crossings", paths=F.sum("paths"))
+    tasks = max(tasks, math.ceil((total["paths"] or 0) / paths))
+    piece = F.pmod(F.xxhash64("dst"), F.col("pieces")).cast("int")
+    onward = follows.join(busy, "src").select("src", "dst", piece.alias("piece")).repartition(tasks, "src", "piece")
+    steps = (first.withColumnRenamed("v", "src").join(busy, "src")
+             .select("src", "block", "bits", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")).repartition(tasks, "src", "piece"))
+    second = steps.join(onward, ["src", "piece"]).select("block", F.col("dst").alias("v"), "bits")
     own = slots.select("block", F.col("src").alias("v"), source_bit().alias("own"))
-    reached = first.unionByName(second).unionByName(own, allowMissingColumns=True).groupBy("block", "v").agg(
-        F.bit_or("bits").alias("bits"), F.coalesce(F.bit_or("own"), F.lit(0)).alias("own"))
+    reached = (first.unionByName(second).unionByName(own, allowMissingColumns=True).repartition(tasks, "block", "v").groupBy("block", "v")
+               .agg(F.bit_or("bits").alias("bits"), F.coalesce(F.bit_or("own"), F.lit(0)).alias("own")))
     others = F.col("bits").bitwiseAND(F.bitwise_not("own"))
     counts = reached.groupBy("block").agg(F.array(*[F.count_if(F.getbit(others, F.lit(i)) == 1) for i in range(WORD)]).alias("counts"))
     reach = F.coalesce(F.get("counts", F.col("bit")), F.lit(0))
