@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import BarrierTaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,9 +26,13 @@ SPLIT_SEED = 11241969
 ITERATIONS = 450
 REG = 1.0
 STEP = 1.0
-# Origins with more training rows than this are trained by distributed
-# gradient steps instead of inside one task.
-MAX_GROUP_ROWS = 2_000_000
+# A model with at most this many training rows is trained on them in one task. Of a larger
+# one, a task gets up to ten times as many rows, and sums over all others.
+MAX_GROUP_ROWS = 2_000
+# Training rows that a task screens at once.
+CHUNK = 250_000
+# Distances between weights, by which rows are counted.
+RADII = np.geomspace(1e-5, 10, 61)
 # Rows whose share of a gradient is summed at once.
 STRETCH = 65_536
 
@@ -72,6 +77,36 @@ def fit_scalers(rows: DataFrame) -> DataFrame:
                     F.array(*[F.col(f"s{i}") for i in range(N_FEATURES)]).alias("std")))
 
 
+def fit_fold_scalers(rows: DataFrame) -> DataFrame:
+    """Per origin and period but its first: count, means and sample standard deviations of all rows of earlier periods.
+
+    They are put together from the figures of single periods, so no row is read once per later period.
+    The columns are those of folds (see ``fit_fold_svms``); ``model`` is 'period/origin'.
+    """
+    each = {"total": F.sum, "spread": F.var_pop, "low": F.min, "high": F.max}
+    periods = rows.groupBy("origin", "period").agg(F.count(F.lit(1)).alias("n"), *[
+        f(F.get("features", i)).alias(f"{name}{i}") for name, f in each.items() for i in range(N_FEATURES)])
+    arrays = [F.array(*[f"{name}{i}" for i in range(N_FEATURES)]).alias(name) for name in each]
+
+    def earlier(key, own):
+        own = own.sort_by("period")
+        n, (total, spread, low, high) = own["n"].to_numpy()[:, None], (_matrix(own[name]) for name in each)
+        folds = []
+        for i, period in enumerate(own["period"].to_pylist()[1:], 1):
+            count = n[:i].sum()
+            mean = total[:i].sum(axis=0) / count
+            squares = (n[:i] * (spread[:i] + (total[:i] / n[:i] - mean) ** 2)).sum(axis=0)
+            varies = low[:i].min(axis=0) < high[:i].max(axis=0)
+            std = np.where(varies, np.sqrt(squares / max(1, count - 1)), 0.0)
+            origin = key[0].as_py()
+            folds.append({"model": f"{period}/{origin}", "origin": origin, "fold": period, "n_train": int(count),
+                          "mean": mean.tolist(), "std": std.tolist()})
+        return pa.Table.from_pylist(folds, _FOLDS)
+
+    return periods.select("origin", "period", "n", *arrays).groupBy("origin").applyInArrow(
+        earlier, "model string, origin string, fold int, n_train long, mean array<double>, std array<double>")
+
+
 def scaler_table(scalers: DataFrame) -> DataFrame:
     """Scalers as one row per (origin, feature 1..9)."""
     return scalers.select("origin", "n_train", F.posexplode(F.arrays_zip("mean", "std")).alias("i", "ms")).select(
@@ -100,52 +135,161 @@ def svm_weights(x: np.ndarray, y: np.ndarray, iterations: int = ITERATIONS, reg:
     w ← (1 − η·reg)·w + (η/n)·Σ y·x over rows with y·(w·x) < 1.
     The sum is taken over stretches of rows, so that no step copies all of them.
     """
-    n = x.shape[0]
     w = np.zeros(x.shape[1])
     for t in range(1, iterations + 1):
-        eta = step / np.sqrt(t)
-        grad = np.zeros(x.shape[1])
-        for i in range(0, n, STRETCH):
-            part, sign = x[i:i + STRETCH], y[i:i + STRETCH]
-            active = sign * (part @ w) < 1.0
-            grad += (sign[active, None] * part[active]).sum(axis=0)
-        w = (1.0 - eta * reg) * w + (eta / n) * grad
+        w = svm_step(w, t, gradient(x, y, w), x.shape[0], reg, step)
     return w
 
 
-def _train_group(key, rows: pa.Table, iterations: int, reg: float, step: float) -> pa.Table:
-    x = rows["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, N_FEATURES)
-    late = rows["label"].to_numpy() == 1
-    w = svm_weights(x, np.where(late, 1.0, -1.0), iterations, reg, step)
-    return pa.table({"origin": pa.array([key[0].as_py()], pa.string()), "n_train": [len(late)], "n_late": [int(late.sum())],
-                     "weights": [w.tolist()]})
+def gradient(x: np.ndarray, y: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Σ y·x over rows with y·(w·x) < 1."""
+    grad = np.zeros(len(w))
+    for i in range(0, len(x), STRETCH):
+        part, sign = x[i:i + STRETCH], y[i:i + STRETCH]
+        grad += (sign * (sign * (part @ w) < 1.0)) @ part
+    return grad
+
+
+def svm_step(w: np.ndarray, t: int, grad: np.ndarray, n: float, reg: float, step: float) -> np.ndarray:
+    """The weights after step ``t`` from the gradient's sum over ``n`` rows."""
+    eta = step / np.sqrt(t)
+    return (1.0 - eta * reg) * w + (eta / n) * grad
 
 
 MODEL_SCHEMA = "origin string, n_train long, n_late long, weights array<double>"
+_FOLDS = pa.schema([("model", pa.string()), ("origin", pa.string()), ("fold", pa.int32()), ("n_train", pa.int64()),
+                    ("mean", pa.list_(pa.float64())), ("std", pa.list_(pa.float64()))])
 _ROWS = pa.schema([("origin", pa.string()), ("label", pa.int32()), ("features", pa.list_(pa.float64()))])
 
 
+def _matrix(features: pa.ChunkedArray) -> np.ndarray:
+    return features.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(features), -1)
+
+
 def fit_svms(train: DataFrame, iterations: int = ITERATIONS, reg: float = REG, step: float = STEP,
              max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """One linear SVM per origin from standardised training rows (origin, label, features).
-
-    Origins up to ``max_group_rows`` rows train together in one grouped
-    job. The rows of larger ones are spread over all tasks, which exchange
-    their gradients, so no task holds a whole large origin.
+    """One linear SVM per origin from standardised training rows (origin, label, features)."""
+    same = [F.array(*[F.lit(v)] * N_FEATURES) for v in (0.0, 1.0)]
+    folds = train.groupBy("origin").agg(F.count(F.lit(1)).alias("n_train")).select(
+        F.col("origin").alias("model"), "origin", F.lit(1).alias("fold"), "n_train", same[0].alias("mean"), same[1].alias("std"))
+    return fit_fold_svms(train.select("origin", F.lit(0).alias("period"), "label", "features"), folds, iterations, reg, step, max_group_rows)
+
+
+def fit_fold_svms(rows: DataFrame, folds: DataFrame, iterations: int = ITERATIONS, reg: float = REG, step: float = STEP,
+                  max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """One linear SVM per fold (model, origin, fold, n_train, mean, std), named by its ``model`` in the column ``origin``.
+
+    A fold trains on the rows (origin, period, label, features) of its origin with a period before
+    ``fold``, standardised with its own mean and deviation. Rows are neither copied per fold nor gathered.
+    While weights stay within a radius of where they were, a row further than that from
+    its margin keeps its part in the gradient, so tasks sum up such rows where they lie. Only the others go
+    to the task that trains the fold. It takes steps until the weights leave the radius; then rows are
+    screened anew around the new weights. The result is that of ``svm_weights`` over all rows.
+    Only the folds' means, deviations and weights pass through the driver.
     """
-    train = train.select("origin", "label", "features")
-    sizes = train.groupBy("origin").agg(F.count(F.lit(1)).alias("n"))
-    big = persisted(sizes.where(F.col("n") > max_group_rows).select("origin"))
-    small_rows = train.join(sized_broadcast(big), "origin", "left_anti")
-    models = small_rows.groupBy("origin").applyInArrow(
-        lambda key, rows: _train_group(key, rows, iterations, reg, step), MODEL_SCHEMA)
-    if big.limit(1).count() == 0:
-        return models
-    big_rows = materialize(train.join(big, "origin", "left_semi"), "large-origin-rows")
-    # Tasks that wait for each other need all their places at once, which a growing and shrinking cluster cannot promise.
-    changing = train.sparkSession.sparkContext.getConf().get("spark.dynamicAllocation.enabled", "false") == "true"
-    fit = fit_svms_distributed if changing else fit_svms_together
-    return models.unionByName(materialize(fit(big_rows, iterations, reg, step), "large-origin-models"))
+    state = {f["model"]: {**f.asDict(), "weights": [0.0] * N_FEATURES, "steps": 0, "radius": 0.0} for f in folds.collect()}
+    schema = f"{MODEL_SCHEMA}, steps int, radius double"
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    models = None
+    while state or models is None:
+        screened = rows.select("origin", "period", F.col("label").cast("int").alias("label"), "features").mapInArrow(
+            _screening(state, max_group_rows), "model string, label int, features array<double>")
+        # Few rows are left but as many models to train as before, so tasks are not merged by size.
+        trained = materialize(screened.repartition(tasks, "model").groupBy("model").applyInArrow(
+            _training(state, iterations, reg, step, max_group_rows), schema), "fold-models")
+        done = trained.where(F.col("steps") == iterations).select("origin", "n_train", "n_late", "weights")
+        models = done if models is None else models.unionByName(done)
+        state = {m["origin"]: {**state[m["origin"]], **m.asDict(), "origin": state[m["origin"]]["origin"]}
+                 for m in trained.where(F.col("steps") < iterations).collect()}
+    return models
+
+
+def _screening(state: dict, max_group_rows: int):
+    """Per fold: the rows whose part in the gradient may change, and one row of sums over the others, without a label."""
+    by_origin: dict = {}
+    for name, f in state.items():
+        std = np.array([s or np.inf for s in f["std"]])  # a feature without spread becomes 0
+        by_origin.setdefault(f["origin"], []).append(
+            (name, f["fold"], np.array(f["mean"]), std, np.array(f["weights"]), f["radius"], f["n_train"] <= max_group_rows))
+
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, n = [], 0
+        for batch in batches:
+            held.append(batch)
+            n += batch.num_rows
+            if n >= CHUNK:
+                yield pa.Table.from_batches(held)
+                held, n = [], 0
+        if n:
+            yield pa.Table.from_batches(held)
+
+    def out(name: str, label: list | np.ndarray, features: np.ndarray) -> pa.RecordBatch:
+        ends = np.arange(len(features) + 1, dtype=np.int32) * features.shape[1]
+        return pa.record_batch([pa.array([name] * len(features), pa.string()), pa.array(label, pa.int32()),
+                                pa.ListArray.from_arrays(pa.array(ends), pa.array(features.ravel()))], ["model", "label", "features"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict = {}
+        for table in chunks(batches):
+            origin = table["origin"].combine_chunks().dictionary_encode()
+            group, period = origin.indices.to_numpy(), table["period"].to_numpy()
+            order = np.lexsort((period, group))
+            group, period, late, x = group[order], period[order], table["label"].to_numpy()[order] == 1, _matrix(table["features"])[order]
+            for i, name_of in enumerate(origin.dictionary.to_pylist()):
+                first, last = np.searchsorted(group, [i, i + 1])
+                for name, fold, mean, std, w, radius, whole in by_origin.get(name_of, ()):
+                    end = first + np.searchsorted(period[first:last], fold)
+                    if end == first:
+                        continue
+                    z, is_late = (x[first:end] - mean) / std, late[first:end]
+                    if whole:
+                        yield out(name, is_late.astype(np.int32), z)
+                        continue
+                    y = np.where(is_late, 1.0, -1.0)
+                    margin = y * (z @ w)
+                    with np.errstate(divide="ignore"):
+                        away = np.abs(1.0 - margin) / np.sqrt(np.einsum("ij,ij->i", z, z))
+                    # The least distance allows for rounding.
+                    unsure = away <= radius + 1e-9 if radius else np.zeros(len(z), bool)
+                    part = np.concatenate([[len(z), is_late.sum()], (y * ((margin < 1.0) & ~unsure)) @ z,
+                                           np.bincount(np.searchsorted(RADII, away), minlength=len(RADII) + 1)])
+                    sums[name] = sums.get(name, 0.0) + part
+                    if unsure.any():
+                        yield out(name, is_late[unsure].astype(np.int32), z[unsure])
+        for name, part in sums.items():
+            yield out(name, [None], part[None, :])
+
+    return run
+
+
+def _training(state: dict, iterations: int, reg: float, step: float, max_group_rows: int):
+    """The steps of one fold for which its screened rows suffice, and the radius to screen with next."""
+    weights_of = {name: (np.array(f["weights"]), f["steps"], f["radius"]) for name, f in state.items()}
+
+    def run(key, rows):
+        name = key[0].as_py()
+        start, steps, radius = weights_of[name]
+        summed = rows["label"].is_null()
+        own, parts = rows.filter(pc.invert(summed)), rows.filter(summed)
+        late = own["label"].to_numpy() == 1
+        x, y = _matrix(own["features"]) if len(own) else np.zeros((0, N_FEATURES)), np.where(late, 1.0, -1.0)
+        if len(parts) == 0:
+            n, n_late, w, steps = len(late), late.sum(), svm_weights(x, y, iterations, reg, step), iterations
+        else:
+            n, n_late, *rest = _matrix(parts["features"]).sum(axis=0)
+            sure, counts = np.array(rest[:N_FEATURES]), np.cumsum(rest[N_FEATURES:])
+            w = start
+            while steps < iterations and np.linalg.norm(w - start) <= radius:
+                steps += 1
+                w = svm_step(w, steps, sure + gradient(x, y, w), n, reg, step)
+            moved = np.linalg.norm(w - start)
+            # Rows come nearer by no more than the weights have moved.
+            room = np.append(0.0, RADII)[np.searchsorted(counts[:-1], 10 * max_group_rows, "right")]
+            radius = max(0.0, min(room - moved, 2 * moved if radius else moved / 2))
+        return pa.table({"origin": pa.array([name], pa.string()), "n_train": [int(n)], "n_late": [int(n_late)], "weights": [w.tolist()],
+                         "steps": pa.array([steps], pa.int32()), "radius": [float(radius)]})
+
+    return run
 
 
 def fit_svms_together(train: DataFrame, iterations: int = ITERATIONS, reg: float = REG, step: float = STEP,

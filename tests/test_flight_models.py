@@ -200,3 +200,29 @@ def test_training_does_not_copy_all_rows():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < x.nbytes / 2
+
+
+def test_a_large_origin_is_trained_without_gathering_its_rows(spark):
+    """One task gets the few rows near their margin, and the weights are those of all rows."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(6000, M.N_FEATURES))
+    late = x[:, 0] + x[:, 1] + 0.3 * rng.normal(size=len(x)) > 0
+    rows = [("AAA", int(label), row) for label, row in zip(late, x.tolist())]
+    train = spark.createDataFrame(rows, "origin string, label int, features array<double>").repartition(3)
+    gathered = spark.sparkContext.accumulator(0)
+    training = M._training
+
+    def counted(*args):
+        run = training(*args)
+
+        def count(key, screened):
+            gathered.add(len(screened))
+            return run(key, screened)
+        return count
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(M, "_training", counted)
+        model = M.fit_svms(train, max_group_rows=60).first()
+    assert model.weights == pytest.approx(_svm(x, np.where(late, 1.0, -1.0)).tolist(), abs=1e-9)
+    assert (model.n_train, model.n_late) == (6000, late.sum())
+    assert gathered.value < 6000
