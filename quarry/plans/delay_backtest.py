@@ -20,25 +20,19 @@ def foreseen_flights(history: DataFrame, schedule: DataFrame) -> tuple[DataFrame
     """Each past flight's margin under a model of its origin's earlier months, and all past flights.
 
     An origin and the month to foresee are one fold. A flight is a test row of its own month's
-    fold and a training row of the folds of all later months, so one training job fits all folds
-    at once. Category codes come from both tables, as in the models that score scheduled flights.
+    fold and a training row of the folds of all later months; one training job fits all folds
+    at once and holds each flight once. Category codes come from both tables, as in the models that score scheduled flights.
     """
     both = union_flights(history, schedule)
     features = FL.flight_features(both.where("NOT scheduled"), FL.category_codes(both), keep=("year", "month"))
     flights = materialize(features.withColumn("period", F.col("year") * 12 + F.col("month") - 1), "backtest-flights")
+    folds = materialize(M.fit_fold_scalers(flights), "backtest-folds")
+    models = materialize(M.fit_fold_svms(flights, folds), "backtest-models")
 
-    # A list of an origin's months, the first left out for want of earlier flights.
-    months = materialize(flights.groupBy("origin").agg(F.array_sort(F.collect_set("period")).alias("periods"))
-                         .select("origin", F.slice("periods", F.lit(2), F.size("periods")).alias("periods")), "backtest-months")
-    later = F.filter("periods", lambda p: p >= F.col("period"))
     # The model functions group by ``origin``; here it names the fold.
-    rows = (flights.join(sized_broadcast(months), "origin").withColumn("fold", F.explode(later))
-            .select("flight_id", F.concat_ws("/", "fold", "origin").alias("origin"),
-                    F.when(F.col("fold") == F.col("period"), "test").otherwise("train").alias("kind"), "label", "features"))
-    standardized = M.standardize(rows, materialize(M.fit_scalers(rows), "backtest-scalers"))
-    models = materialize(M.fit_svms(standardized.where("kind = 'train'")), "backtest-models")
-
-    tested = standardized.where("kind = 'test'").join(sized_broadcast(models), "origin")
+    rows = flights.select("flight_id", F.concat_ws("/", "period", "origin").alias("origin"), F.lit("test").alias("kind"), "label", "features")
+    scalers = folds.select(F.col("model").alias("origin"), "mean", "std")
+    tested = M.standardize(rows, scalers).join(sized_broadcast(models), "origin")
     return tested.select("flight_id", "origin", "label", "n_train", M.margin_of().alias("margin")), flights
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import flights as FL
-from quarry.operators.models import svm_weights
+from quarry.operators.models import fit_fold_scalers, fit_fold_svms, svm_weights
 from quarry.plans.delay_backtest import monthly_delay_backtest
 from quarry.sources.flights import union_flights
 from quarry.sources.tables import read_table
@@ -39,3 +39,24 @@ def test_backtest_matches_single_models(spark, small_dir):
                 assert row["auc"] is None
             wanted += 1
     assert len(got) == wanted
+
+
+def test_folds_of_a_large_origin(spark):
+    """Their deviations and weights come from sums over months, and equal those of all earlier rows."""
+    rng = np.random.default_rng(3)
+    x = np.round(rng.normal(size=(900, 9)), 2)
+    x[:, 4] = 6.35  # the same in all rows
+    period, late = rng.integers(10, 14, len(x)), x[:, 0] + rng.normal(size=len(x)) > 0.5
+    flights = spark.createDataFrame([("AAA", int(p), int(label), row) for p, label, row in zip(period, late, x.tolist())],
+                                    "origin string, period int, label int, features array<double>").repartition(3)
+    folds = fit_fold_scalers(flights)
+    models = {r["origin"]: r for r in fit_fold_svms(flights, folds, max_group_rows=50).collect()}
+    assert set(models) == {f"{p}/AAA" for p in (11, 12, 13)}
+    for fold in folds.collect():
+        train = period < fold["fold"]
+        std = np.where(np.arange(9) == 4, 0.0, x[train].std(axis=0, ddof=1))
+        assert fold["mean"] == pytest.approx(x[train].mean(axis=0).tolist()) and fold["std"] == pytest.approx(std.tolist())
+        z = np.where(std > 0, (x[train] - x[train].mean(axis=0)) / np.where(std > 0, std, 1), 0.0)
+        model = models[fold["model"]]
+        assert (model["n_train"], model["n_late"]) == (train.sum(), late[train].sum())
+        assert model["weights"] == pytest.approx(svm_weights(z, np.where(late[train], 1.0, -1.0)).tolist(), abs=1e-9)
