@@ -56,24 +56,24 @@ def follow_suggestions(edges: DataFrame, clicks: DataFrame, k: int = 10, paths:
     """
     follows = materialize(edges.select("src", "dst").where("src <> dst").distinct(), "follows")
     first = materialize(follows.join(clicks.select("src").distinct(), "src", "left_semi"), "first-steps")
-    crossings = (first.groupBy(F.col("dst").alias("via")).agg(F.count("*").alias("n"))
-                 .join(follows.groupBy(F.col("src").alias("via")).agg(F.count("*").alias("out")), "via")
-                 .select("via", (F.col("n") * F.col("out")).alias("paths")))
-    busy, total = materialize_counted(crossings.select("via", "paths", F.ceil(F.col("paths") / paths).cast("int").alias("pieces")),
-                                      "crossings", paths=F.sum("paths"))
+    # Only the follows of accounts that a source follows are second steps, each on as many paths as the account has such sources.
+    vias = materialize(first.groupBy(F.col("dst").alias("src")).agg(F.count("*").alias("n")), "vias")
+    second, total = materialize_counted(follows.join(vias, "src").select(F.col("src").alias("via"), "dst", "n"), "second-steps", paths=F.sum("n"))
     tasks = max(int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions")), math.ceil((total["paths"] or 0) / paths))
+    busy = materialize(second.groupBy("via").agg(F.ceil(F.sum("n") / paths).cast("int").alias("pieces")).where("pieces > 1"), "busy-accounts")
+    pieces = F.coalesce("pieces", F.lit(1))
     followers = follows.groupBy("dst").agg(F.count("*").alias("followers"))
-    onward = (follows.join(followers, "dst").select(F.col("src").alias("via"), "dst", "followers").join(busy, "via")
-              .select("via", "dst", "followers", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")))
-    steps = (first.select("src", F.col("dst").alias("via")).join(busy, "via")
-             .select("src", "via", F.pmod(F.xxhash64("src"), F.col("pieces")).cast("int").alias("piece")))
+    onward = (second.join(followers, "dst").join(busy, "via", "left")
+              .select("via", "dst", "followers", F.explode(F.sequence(F.lit(0), pieces - 1)).alias("piece")))
+    steps = (first.select("src", F.col("dst").alias("via")).join(busy, "via", "left")
+             .select("src", "via", F.pmod(F.xxhash64("src"), pieces).cast("int").alias("piece")))
     # Both sides are dealt alike, so a task meets few busy accounts.
     met = (steps.repartition(tasks, "via", "piece").join(onward.repartition(tasks, "via", "piece"), ["via", "piece"])
-           .where("src <> dst").select("src", "dst", "followers", F.lit(1).alias("common")))
-    own = first.select("src", "dst", F.lit(None).cast("long").alias("followers"), F.lit(None).cast("int").alias("common"))
+           .where("src <> dst").select("src", "dst", "followers"))
+    own = first.select("src", "dst", F.lit(None).cast("long").alias("followers"))
     new = (met.unionByName(own).repartition(tasks, "src").groupBy("src", "dst")
-           .agg(F.sum("common").alias("common"), F.max("followers").alias("followers"), F.count_if(F.col("common").isNull()).alias("own"))
-           .where("own = 0"))
+           .agg(F.count("followers").alias("common"), F.max("followers").alias("followers"), F.count("*").alias("rows"))
+           .where("rows = common"))
     order = Window.partitionBy("src").orderBy(F.desc("common"), F.desc("followers"), "dst")
     return (new.withColumn("position", F.row_number().over(order))
             .where(F.col("position") <= k).select("src", "position", "dst", "common", "followers"))
